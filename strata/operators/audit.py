@@ -72,7 +72,13 @@ def funnel(
 
 
 def reconcile(before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row: ``linhas_antes`` and ``linhas_depois``, the row counts of the two inputs."""
-    a = before.agg(F.count(F.lit(1)).alias("linhas_antes"))
-    b = after.agg(F.count(F.lit(1)).alias("linhas_depois"))
-    return a.crossJoin(b)
+    """One row: ``linhas_antes`` and ``linhas_depois``, the row counts of the two inputs.
+
+    Both inputs are tagged and counted in a single aggregate over their union.
+    """
+    side = "_side"
+    tagged = before.select(F.lit(1).alias(side)).unionByName(after.select(F.lit(2).alias(side)))
+    return tagged.agg(
+        F.count_if(F.col(side) == 1).alias("linhas_antes"),
+        F.count_if(F.col(side) == 2).alias("linhas_depois"),
+    )

@@ -12,7 +12,7 @@ from strata.functions.text import is_blank
 from strata.sources.schema import quoted
 
 # Largest lookup, in rows, that is copied to every executor instead of shuffling the fact table.
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def fill_codes(df: DataFrame, cols: Sequence[str], value: int = 0) -> DataFrame:
