@@ -1,0 +1,93 @@
+"""Every query with a fixed result against an independent DuckDB statement of it.
+
+Run on the regular tables and on the deliberately dirty copy (NULLs,
+repeated rows and repeated keys). Load times are left out where a result
+carries them, since they are only fixed within one run.
+"""
+
+import os
+
+import pytest
+
+from helpers import assert_same, duck
+from strata.plans import batch, bronze, dashboard, gold, silver
+from strata.streaming import events, ingest
+
+LOAD_TIME = ("dt_ingestao",)
+
+CASES = [
+    (bronze.bronze_layer, bronze.BRONZE_LAYER_COUNTS_SQL, ()),
+    (bronze.bronze_students, bronze.BRONZE_STUDENTS_SQL, LOAD_TIME),
+    (bronze.bronze_municipalities, bronze.BRONZE_MUNICIPALITIES_SQL, LOAD_TIME),
+    (bronze.bronze_states, bronze.BRONZE_STATES_SQL, LOAD_TIME),
+    (bronze.bronze_items, bronze.BRONZE_ITEMS_SQL, LOAD_TIME),
+    (bronze.participation_by_state, bronze.PARTICIPATION_BY_STATE_SQL, ()),
+    (bronze.presence_status_labels, bronze.PRESENCE_STATUS_LABELS_SQL, ()),
+    (bronze.late_period_rows, bronze.LATE_PERIOD_ROWS_SQL, ()),
+    (bronze.cross_period_repeats, bronze.CROSS_PERIOD_REPEATS_SQL, ()),
+    (silver.silver_layer, silver.SILVER_LAYER_COUNTS_SQL, ()),
+    (silver.silver_students, silver.SILVER_STUDENTS_SQL, LOAD_TIME),
+    (silver.silver_municipalities, silver.SILVER_MUNICIPALITIES_SQL, LOAD_TIME),
+    (silver.silver_states, silver.SILVER_STATES_SQL, LOAD_TIME),
+    (silver.silver_items, silver.SILVER_ITEMS_SQL, LOAD_TIME),
+    (silver.cleaning_funnel, silver.CLEANING_FUNNEL_SQL, ()),
+    (silver.silver_null_profile, silver.SILVER_NULL_PROFILE_SQL, ()),
+    (silver.conflicting_student_records, silver.CONFLICTING_STUDENT_RECORDS_SQL, ()),
+    (silver.flag_score_disagreement, silver.FLAG_SCORE_DISAGREEMENT_SQL, ()),
+    (silver.resolve_municipality_names, silver.RESOLVED_NAMES_SQL, ()),
+    (silver.resolve_state_abbreviations, silver.RESOLVED_ABBREVIATIONS_SQL, ()),
+    (silver.unmatched_territory_codes, silver.UNMATCHED_TERRITORY_CODES_SQL, ()),
+    (silver.municipality_name_drift, silver.MUNICIPALITY_NAME_DRIFT_SQL, ()),
+    (gold.gold_students, gold.GOLD_STUDENTS_SQL, ()),
+    (gold.gold_municipal_indicators, gold.MUNICIPAL_INDICATORS_SQL, ()),
+    (gold.gold_state_indicators, gold.STATE_INDICATORS_SQL, ()),
+    (gold.gold_national_indicators, gold.NATIONAL_INDICATORS_SQL, ()),
+    (gold.gold_layer, gold.GOLD_LAYER_COUNTS_SQL, ()),
+    (gold.enrichment_reconciliation, gold.ENRICHMENT_RECONCILIATION_SQL, ()),
+    (gold.nonempty_gate, gold.NONEMPTY_GATE_SQL, ()),
+    (gold.indicator_grain_reconciliation, gold.INDICATOR_GRAIN_RECONCILIATION_SQL, ()),
+    (gold.indicator_year_gaps, gold.INDICATOR_YEAR_GAPS_SQL, ()),
+    (gold.assessed_territory_keys, gold.ASSESSED_TERRITORY_KEYS_SQL, ()),
+    (batch.batch_end_to_end, batch.BATCH_COUNTS_SQL, ()),
+    (dashboard.kpi_total_students, dashboard.KPI_TOTAL_STUDENTS_SQL, ()),
+    (dashboard.kpi_literacy_rate, dashboard.KPI_LITERACY_RATE_SQL, ()),
+    (dashboard.kpi_mean_score, dashboard.KPI_MEAN_SCORE_SQL, ()),
+    (dashboard.kpi_municipality_count, dashboard.KPI_MUNICIPALITY_COUNT_SQL, ()),
+    (dashboard.dashboard_kpis_by_year, dashboard.DASHBOARD_KPIS_BY_YEAR_SQL, ()),
+    (dashboard.rate_by_state, dashboard.RATE_BY_STATE_SQL, ()),
+    (dashboard.score_by_state, dashboard.SCORE_BY_STATE_SQL, ()),
+    (dashboard.rate_by_administration, dashboard.RATE_BY_ADMINISTRATION_SQL, ()),
+    (dashboard.top_municipalities, dashboard.TOP_MUNICIPALITIES_SQL, ()),
+    (dashboard.bottom_municipalities, dashboard.BOTTOM_MUNICIPALITIES_SQL, ()),
+    (dashboard.municipality_detail, dashboard.MUNICIPALITY_DETAIL_SQL, ()),
+    (dashboard.administration_indicators_yoy, dashboard.ADMINISTRATION_INDICATORS_YOY_SQL, ()),
+    (dashboard.state_administration_indicators, dashboard.STATE_ADMINISTRATION_INDICATORS_SQL, ()),
+    (dashboard.state_rank_by_year, dashboard.STATE_RANK_BY_YEAR_SQL, ()),
+    (dashboard.municipal_yoy_movers, dashboard.MUNICIPAL_YOY_MOVERS_SQL, ()),
+    (dashboard.below_state_average_municipalities, dashboard.BELOW_STATE_AVERAGE_MUNICIPALITIES_SQL, ()),
+    (dashboard.municipal_rate_dispersion_by_state, dashboard.MUNICIPAL_RATE_DISPERSION_BY_STATE_SQL, ()),
+    (events.event_literacy_flags, events.EVENT_LITERACY_FLAGS_SQL, ()),
+    (events.event_kind_counts, events.EVENT_KIND_COUNTS_SQL, ()),
+    (events.repeated_event_ids, events.REPEATED_EVENT_IDS_SQL, ()),
+    (ingest.latest_events, ingest.LATEST_EVENTS_SQL, ()),
+    (ingest.event_sink_total, ingest.EVENT_SINK_TOTAL_SQL, ()),
+    (ingest.event_stream_ingest, "SELECT *, 'simulacao_streaming' AS origem FROM eventos_streaming_origem", LOAD_TIME),
+]
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        path = os.path.join(os.path.dirname(data_root.rstrip("/")), request.param)
+    return path
+
+
+@pytest.fixture(scope="module")
+def con(folder):
+    return duck(folder)
+
+
+@pytest.mark.parametrize("query,sql,drop", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql(spark, folder, con, query, sql, drop):
+    assert_same(query(spark, folder), con, sql, drop)
