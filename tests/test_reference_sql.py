@@ -10,7 +10,7 @@ import os
 import pytest
 
 from helpers import assert_same, duck
-from strata.plans import batch, bronze, dashboard, gold, silver
+from strata.plans import analytics, batch, bronze, dashboard, gold, silver
 from strata.streaming import events, ingest
 
 LOAD_TIME = ("dt_ingestao",)
@@ -71,6 +71,7 @@ CASES = [
     (events.repeated_event_ids, events.REPEATED_EVENT_IDS_SQL, ()),
     (ingest.latest_events, ingest.LATEST_EVENTS_SQL, ()),
     (ingest.event_sink_total, ingest.EVENT_SINK_TOTAL_SQL, ()),
+    (analytics.weighted_state_indicators, analytics.WEIGHTED_STATE_INDICATORS_SQL, ()),
     (ingest.event_stream_ingest, "SELECT *, 'simulacao_streaming' AS origem FROM eventos_streaming_origem", LOAD_TIME),
 ]
 
