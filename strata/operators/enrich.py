@@ -53,16 +53,24 @@ def lookup(
     fact: DataFrame,
     dim: DataFrame,
     on: str,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    max_broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Left equi-join of ``fact`` to ``dim`` on column ``on``.
 
     Every fact row is kept, once when ``dim`` holds one row per key, and the
     fact's own key value and type are kept. A NULL key never matches.
     Keys compare as numbers regardless of integer width.
+
+    By default the planner chooses the join: it broadcasts ``dim`` when its
+    size estimate (an upper bound for scans, filters and aggregates of files)
+    is below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles both sides
+    otherwise, which suits lookups built from small dimension files. Pass
+    ``max_broadcast_rows`` to decide on a counted row bound instead, for
+    lookups derived from large inputs.
     """
     dim_key = f"__{on}"
     right = dim.withColumnRenamed(on, dim_key)
-    right = broadcast_if_small(right, max_broadcast_rows)
+    if max_broadcast_rows is not None:
+        right = broadcast_if_small(right, max_broadcast_rows)
     joined = fact.join(right, quoted(on) == F.col(dim_key), "left")
     return joined.drop(dim_key)

@@ -22,6 +22,7 @@ from strata.functions.numeric import round_ratio
 from strata.operators.clean import dedupe
 from strata.operators.ingest import consolidate
 from strata.sources.deliveries import ParquetFolder, resolve, resolve_all
+from strata.session import run_together
 from strata.sources.lakehouse import Lakehouse
 from strata.sources.schema import SchemaConflict, lowercase_columns, unify, widen
 
@@ -41,7 +42,7 @@ def build_bronze(
     """Write ``bronze_<entity>`` for each entity and return ``(tabela, n_linhas)`` per table."""
     deliveries = resolve_all(source, entities, periods)
     frames = {e: consolidate(deliveries[e], origin) for e in entities}
-    names = [lake.overwrite(frames[e], P.BRONZE_TABLES[e]) for e in entities]
+    names = run_together(lambda e=e: lake.overwrite(frames[e], P.BRONZE_TABLES[e]) for e in entities)
     return lake.row_counts(names)
 
 

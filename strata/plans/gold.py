@@ -37,7 +37,7 @@ from strata.plans.silver import (
     resolve_names,
     silver_frame,
 )
-from strata.session import cut_lineage
+from strata.session import cut_lineage, run_together
 from strata.sources.deliveries import ParquetFolder
 from strata.sources.lakehouse import Lakehouse
 
@@ -125,9 +125,9 @@ def write_gold_students(lake: Lakehouse, students: DataFrame, names: DataFrame,
 def write_indicator_tables(lake: Lakehouse, tables=tuple(INDICATOR_TABLES)) -> list[str]:
     """Write the requested indicator tables from one scan of the stored ``gold_aluno``."""
     parts = cut_lineage(student_parts(lake.read(P.GOLD_STUDENTS)))
-    for name in tables:
-        lake.overwrite(INDICATOR_TABLES[name](parts), name, partition_by=[P.YEAR])
-    return list(tables)
+    return run_together(
+        lambda name=name: lake.overwrite(INDICATOR_TABLES[name](parts), name, partition_by=[P.YEAR]) for name in tables
+    )
 
 
 def build_gold(lake: Lakehouse) -> tuple[DataFrame, GoldReport]:

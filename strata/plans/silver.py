@@ -40,6 +40,7 @@ from strata.plans.bronze import (
     build_bronze,
 )
 from strata.sources.deliveries import ParquetFolder
+from strata.session import run_together
 from strata.sources.lakehouse import Lakehouse
 
 log = logging.getLogger(__name__)
@@ -113,7 +114,7 @@ def write_silver_table(lake: Lakehouse, entity: str) -> SilverReport:
 
 def build_silver(lake: Lakehouse, entities: Sequence[str] = P.ENTITIES) -> tuple[DataFrame, list[SilverReport]]:
     """Write every ``silver_<entity>``; return ``(tabela, n_linhas)`` per table and the audits."""
-    reports = [write_silver_table(lake, e) for e in entities]
+    reports = run_together(lambda e=e: write_silver_table(lake, e) for e in entities)
     return lake.row_counts([r.table for r in reports]), reports
 
 

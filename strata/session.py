@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -69,3 +71,18 @@ def cut_lineage(df):
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def run_together(jobs: Iterable[Callable[[], object]], max_parallel: int = 4) -> list:
+    """Run independent Spark actions from several threads and return their results in order.
+
+    Spark schedules jobs submitted from different threads side by side, so
+    writes of small tables proceed while a large one still runs instead of
+    queueing behind it. The first failure is raised once all jobs ended.
+    """
+    jobs = list(jobs)
+    if len(jobs) <= 1:
+        return [job() for job in jobs]
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(jobs))) as pool:
+        futures = [pool.submit(job) for job in jobs]
+        return [f.result() for f in futures]

@@ -25,13 +25,24 @@ from strata.sources.lakehouse import Lakehouse
 from strata.streaming.events import EVENT_COLUMNS, to_events
 
 
-def read_stream(spark: SparkSession, folder: str, file_glob: str | None = None, schema: str = P.EVENT_SCHEMA_DDL) -> DataFrame:
+# Files read per micro-batch: a large backlog is drained in bounded batches, each committed
+# to the checkpoint, instead of one batch as large as the whole backlog.
+MAX_FILES_PER_TRIGGER = 1000
+
+
+def read_stream(
+    spark: SparkSession,
+    folder: str,
+    file_glob: str | None = None,
+    schema: str = P.EVENT_SCHEMA_DDL,
+    max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
+) -> DataFrame:
     """The event files under ``folder`` as a streaming DataFrame with a fixed schema.
 
     ``file_glob`` restricts the stream to matching file names, which lets a
     single table file inside a shared folder act as the source.
     """
-    reader = spark.readStream.format("parquet").schema(schema)
+    reader = spark.readStream.format("parquet").schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.load(folder)

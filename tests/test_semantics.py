@@ -111,6 +111,14 @@ def test_blank_labels_get_the_default(spark):
     ]
 
 
+def test_counted_broadcast_bound_is_used_when_given(spark):
+    fact = spark.range(100).withColumnRenamed("id", "k")
+    dim = spark.range(5).withColumnRenamed("id", "k").withColumn("v", F.lit(1))
+    small = lookup(fact, dim, "k", max_broadcast_rows=10)._jdf.queryExecution().optimizedPlan().toString()
+    big = lookup(fact, dim, "k", max_broadcast_rows=3)._jdf.queryExecution().optimizedPlan().toString()
+    assert "broadcast" in small.lower() and "broadcast" not in big.lower()
+
+
 def test_broadcast_only_below_the_bound(spark):
     small = spark.range(5)
     plan_small = spark.range(100).join(broadcast_if_small(small, 10), "id")._jdf.queryExecution().executedPlan().toString()
@@ -219,3 +227,21 @@ def test_results_do_not_depend_on_partitioning(spark):
     one = sorted(indicators(df.coalesce(1), ["g"]).collect())
     many = sorted(indicators(df.repartition(13), ["g"]).collect())
     assert one == many
+
+
+def test_append_with_evolution_adds_columns_and_old_rows_read_null(spark, tmp_path):
+    lake = Lakehouse(spark, str(tmp_path / "lake"))
+    lake.append(spark.createDataFrame([(1, "a")], "id int, name string"), "t")
+    with pytest.raises(SchemaConflict):
+        lake.append(spark.createDataFrame([(2, "b", 1.5)], "id int, name string, w double"), "t")
+    lake.append(spark.createDataFrame([(2, "b", 1.5)], "ID int, name string, w double"), "t", evolve=True)
+    rows = sorted(lake.read("t").collect())
+    assert [tuple(r) for r in rows] == [(1, "a", None), (2, "b", 1.5)]
+
+
+def test_overwrite_replaces_data_and_schema(spark, tmp_path):
+    lake = Lakehouse(spark, str(tmp_path / "lake"))
+    lake.overwrite(spark.createDataFrame([(1, 2024)], "a int, y int"), "t", partition_by=["y"])
+    lake.overwrite(spark.createDataFrame([(5, "x", 2025)], "a int, b string, y int"), "t", partition_by=["y"])
+    assert [tuple(r) for r in lake.read("t").collect()] == [(5, "x", 2025)]
+    assert lake.read("t").columns == ["a", "b", "y"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from strata import preset as P
 from strata.sources import Lakehouse
 from strata.streaming.events import EVENT_COLUMNS, to_events
-from strata.streaming.ingest import EventIngest, sink_columns
+from strata.streaming.ingest import EventIngest, ingest_stream, read_stream, sink_columns, stamp_stream
 
 
 def made_up_pupils(spark, start):
@@ -59,3 +59,12 @@ def test_redeliveries_are_kept(spark, tmp_path):
     stored = ingest.stored()
     assert stored.count() == 35
     assert stored.select("id_evento").distinct().count() == 30
+
+
+def test_backlog_is_drained_in_bounded_batches(spark, tmp_path):
+    lake = Lakehouse(spark, str(tmp_path / "lake"))
+    for start in (0, 100, 200):
+        lake.append(to_events(made_up_pupils(spark, start)).coalesce(1), P.EVENT_SOURCE)
+    stream = stamp_stream(read_stream(spark, lake.path(P.EVENT_SOURCE), max_files_per_trigger=1))
+    run = ingest_stream(stream, lake.path(P.EVENT_SINK), str(tmp_path / "checkpoint"))
+    assert (run.rows, run.batches) == (90, 3)
