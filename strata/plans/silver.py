@@ -185,13 +185,12 @@ def silver_null_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 def conflicting_student_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pupils whose cleaned results for one year disagree (two or more versions).
 
-    Bronze rows are hash-partitioned once by ``(id_aluno, nu_ano_avaliacao)``;
-    the cleaning dedupe, the per-version and the per-pupil aggregates all
-    group by supersets of those keys and reuse that partitioning, so the
-    query shuffles its input a single time.
+    Two aggregates, each combined per task before its shuffle: one row per
+    version, then one row per pupil and year. A pupil id holding a large
+    share of the rows is thus reduced to one row per task at every step and
+    never gathered raw into one task.
     """
-    bronze = bronze_frame(ParquetFolder(spark, sf_dir), "aluno").repartition(P.STUDENT, P.YEAR)
-    rows = project(clean(bronze, "aluno"), P.STUDENT_COLUMNS)
+    rows = project(silver_frame(ParquetFolder(spark, sf_dir), "aluno"), P.STUDENT_COLUMNS)
     versions = rows.groupBy(*P.STUDENT_COLUMNS).agg(F.count(F.lit(1)).alias("_rows"))
     per_pupil = versions.groupBy(P.STUDENT, P.YEAR).agg(
         F.count(F.lit(1)).alias("n_versoes"),

@@ -54,10 +54,12 @@ def test_no_python_udfs(spark, sf0001, query):
     assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
 
 
-def test_conflicting_records_shuffle_pupils_once(spark, sf0001):
-    plan = plan_text(silver.conflicting_student_records(spark, sf0001))
-    assert plan.count("Exchange hashpartitioning(id_aluno") == 1
-    assert plan.count("Exchange") == 1
+def test_every_shuffle_of_conflicting_records_is_pre_aggregated(spark, sf0001):
+    plan = silver.conflicting_student_records(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange hashpartitioning" in line:
+            assert "HashAggregate" in lines[i + 1], lines[i + 1]
 
 
 def test_gold_tables_are_laid_out_by_year(spark, sf0001):

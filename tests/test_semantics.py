@@ -15,8 +15,19 @@ from strata.operators.clean import dedupe, dedupe_by, trim_strings
 from strata.operators.enrich import broadcast_if_small, fill_labels, lookup
 from strata.operators.indicators import indicators, with_year_over_year
 from strata.plans.silver import clean
-from strata.sources import Lakehouse, ParquetFolder, SchemaConflict, SourceMissing, lowercase_columns, unify
+from strata.operators.ingest import consolidate
+from strata.operators.rank import latest, preview
 from strata.plans.bronze import build_bronze
+from strata.sources import (
+    CatalogTables,
+    Lakehouse,
+    ParquetFolder,
+    SchemaConflict,
+    SourceMissing,
+    lowercase_columns,
+    resolve,
+    unify,
+)
 from strata.streaming.events import kind_counts, literacy_flags
 
 
@@ -245,3 +256,20 @@ def test_overwrite_replaces_data_and_schema(spark, tmp_path):
     lake.overwrite(spark.createDataFrame([(5, "x", 2025)], "a int, b string, y int"), "t", partition_by=["y"])
     assert [tuple(r) for r in lake.read("t").collect()] == [(5, "x", 2025)]
     assert lake.read("t").columns == ["a", "b", "y"]
+
+
+def test_catalog_deliveries_are_resolved_by_name(spark):
+    spark.createDataFrame([(35, "SP ")], "co_uf int, sg_uf string").createOrReplaceTempView("df_estado_24")
+    spark.createDataFrame([(35, "SP", "x")], "CO_UF bigint, SG_UF string, NO_UF string").createOrReplaceTempView("df_estado_25")
+    rows = consolidate(resolve(CatalogTables(spark), "estado", (2024, 2025)), "BigQuery")
+    assert rows.columns == ["co_uf", "sg_uf", "no_uf", "dt_ingestao", "origem", "periodo_origem"]
+    assert dict(rows.dtypes)["co_uf"] == "bigint"
+    assert sorted((r.periodo_origem, r.sg_uf, r.no_uf) for r in rows.collect()) == [(2024, "SP ", None), (2025, "SP", "x")]
+    with pytest.raises(SourceMissing):
+        resolve(CatalogTables(spark), "estado", (2023,))
+
+
+def test_preview_and_latest(spark):
+    df = spark.createDataFrame([(1, "b"), (1, "a"), (3, "c"), (2, "d")], "t int, id string")
+    assert preview(df, 2).count() == 2
+    assert [(r.posicao, r.id) for r in latest(df, "t", 3, "id").collect()] == [(1, "c"), (2, "d"), (3, "a")]
