@@ -185,7 +185,7 @@ __all__ = [
 ]
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- cross-check SQL (DuckDB)
 # Independent statements of what the bronze-level queries return, over the
 # source tables registered as views under their own names. The load time is
 # left out: it is only fixed within one run.

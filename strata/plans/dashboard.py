@@ -259,7 +259,7 @@ def municipal_rate_dispersion_by_state(spark: SparkSession, sf_dir: str) -> Data
     return rate_dispersion(_parts(spark, sf_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- cross-check SQL (DuckDB)
 
 _RATE_SQL = """CASE WHEN count(in_alfabetizado) > 0 THEN
   CAST((2 * 10000 * sum(in_alfabetizado) + count(in_alfabetizado)) // (2 * count(in_alfabetizado)) AS DOUBLE) / 100

@@ -35,7 +35,7 @@ from strata.plans.silver import (
     build_silver,
     resolve_abbreviations,
     resolve_names,
-    silver_frame,
+    silver_frames,
 )
 from strata.session import cut_lineage, run_together
 from strata.sources.deliveries import ParquetFolder
@@ -68,10 +68,11 @@ def enrich_students(students: DataFrame, names: DataFrame, abbreviations: DataFr
 
 def gold_student_frame(source) -> DataFrame:
     """Gold pupil rows straight from the deliveries, as one lazy plan (nothing written)."""
+    silver = silver_frames(source, ("aluno", "municipio", "estado"))
     return enrich_students(
-        silver_frame(source, "aluno"),
-        resolve_names(silver_frame(source, "municipio")),
-        resolve_abbreviations(silver_frame(source, "estado")),
+        silver["aluno"],
+        resolve_names(silver["municipio"]),
+        resolve_abbreviations(silver["estado"]),
     )
 
 
@@ -144,14 +145,9 @@ def build_gold(lake: Lakehouse) -> tuple[DataFrame, GoldReport]:
 
 def _gold_students_stored(spark: SparkSession, sf_dir: str, label: str) -> Lakehouse:
     """A run lakehouse holding ``gold_aluno`` built straight from the deliveries."""
-    source = ParquetFolder(spark, sf_dir)
+    silver = silver_frames(ParquetFolder(spark, sf_dir), ("aluno", "municipio", "estado"))
     lake = Lakehouse.for_run(spark, label)
-    write_gold_students(
-        lake,
-        silver_frame(source, "aluno"),
-        resolve_names(silver_frame(source, "municipio")),
-        resolve_abbreviations(silver_frame(source, "estado")),
-    )
+    write_gold_students(lake, silver["aluno"], resolve_names(silver["municipio"]), resolve_abbreviations(silver["estado"]))
     return lake
 
 
@@ -197,8 +193,9 @@ def gold_national_indicators(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def enrichment_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pupil rows before and after enrichment, which must be equal."""
-    source = ParquetFolder(spark, sf_dir)
-    return reconcile(silver_frame(source, "aluno"), gold_student_frame(source))
+    silver = silver_frames(ParquetFolder(spark, sf_dir), ("aluno", "municipio", "estado"))
+    enriched = enrich_students(silver["aluno"], resolve_names(silver["municipio"]), resolve_abbreviations(silver["estado"]))
+    return reconcile(silver["aluno"], enriched)
 
 
 def nonempty_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -247,7 +244,7 @@ def assessed_territory_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     return distinct_keys(table, P.MUNICIPAL_KEYS)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- cross-check SQL (DuckDB)
 # Independent statements of the gold-level results over the source views.
 # Ratios are formed on integer cents with integer division, so they are the
 # exact values rounded half away from zero.
@@ -286,7 +283,7 @@ CAST((2 * 10000 * count(*) FILTER (WHERE in_alfabetizado = 0) + count(*)) // (2
 
 
 def year_over_year_sql(base: str, series: str) -> str:
-    """Reference SQL adding previous-year values, differences and count change to ``base``."""
+    """Cross-check SQL adding previous-year values, differences and count change to ``base``."""
     w = f"(PARTITION BY {series} ORDER BY nu_ano_avaliacao)" if series else "(ORDER BY nu_ano_avaliacao)"
     return f"""
 SELECT *,

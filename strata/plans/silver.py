@@ -39,7 +39,8 @@ from strata.plans.bronze import (
     bronze_frame,
     build_bronze,
 )
-from strata.sources.deliveries import ParquetFolder
+from strata.operators.ingest import consolidate
+from strata.sources.deliveries import ParquetFolder, resolve_all
 from strata.session import run_together
 from strata.sources.lakehouse import Lakehouse
 
@@ -67,6 +68,12 @@ def silver_frame(source, entity: str) -> DataFrame:
     return clean(bronze_frame(source, entity), entity)
 
 
+def silver_frames(source, entities, periods=P.PERIODS, origin: str = P.BATCH_ORIGIN) -> dict[str, DataFrame]:
+    """Silver rows of several entities straight from their deliveries, opened together."""
+    deliveries = resolve_all(source, entities, periods)
+    return {e: clean(consolidate(deliveries[e], origin), e) for e in entities}
+
+
 @dataclass
 class SilverReport:
     """Counts recorded while a silver table was written."""
@@ -250,7 +257,7 @@ def municipality_name_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     return per_code.filter(a.isNotNull() & b.isNotNull() & (a != b))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- cross-check SQL (DuckDB)
 # Independent statements of the silver-level results over the source views.
 # The load time is left out: it is only fixed within one run.
 

@@ -73,8 +73,8 @@ def cut_lineage(df):
     return df.checkpoint(eager=True)
 
 
-def run_together(jobs: Iterable[Callable[[], object]], max_parallel: int = 4) -> list:
-    """Run independent Spark actions from several threads and return their results in order.
+def run_together(jobs: Iterable[Callable[[], object]], max_parallel: int = 6) -> list:
+    """Run independent Spark calls from several threads and return their results in order.
 
     Spark schedules jobs submitted from different threads side by side, so
     writes of small tables proceed while a large one still runs instead of

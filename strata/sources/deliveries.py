@@ -10,8 +10,10 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+
+from strata.session import run_together
 
 
 class SourceMissing(LookupError):
@@ -68,13 +70,18 @@ class Delivery:
 
 def resolve(source, entity: str, periods: Iterable[int]) -> list[Delivery]:
     """All deliveries of ``entity``; any missing one fails before anything is read."""
-    found = []
-    for period in periods:
-        name = delivery_name(entity, period)
-        found.append(Delivery(entity, period, name, source.table(name)))
-    return found
+    return resolve_all(source, [entity], periods)[entity]
 
 
 def resolve_all(source, entities: Sequence[str], periods: Sequence[int]) -> dict[str, list[Delivery]]:
-    """Deliveries of every entity, resolved together so a missing one stops the whole job."""
-    return {entity: resolve(source, entity, periods) for entity in entities}
+    """Deliveries of every entity, resolved together so a missing one stops the whole job.
+
+    The tables are opened concurrently (each open lists files and reads
+    Parquet footers on the driver), then grouped by entity in period order.
+    """
+    pairs = [(entity, period) for entity in entities for period in periods]
+    frames = run_together((lambda e=e, p=p: source.table(delivery_name(e, p))) for e, p in pairs)
+    found: dict[str, list[Delivery]] = {entity: [] for entity in entities}
+    for (entity, period), frame in zip(pairs, frames):
+        found[entity].append(Delivery(entity, period, delivery_name(entity, period), frame))
+    return found

@@ -100,7 +100,7 @@ def repeated_event_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     return repeated_ids(_events(spark, sf_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- cross-check SQL (DuckDB)
 
 EVENT_LITERACY_FLAGS_SQL = """
 SELECT id_evento, CAST(dt_evento AS TIMESTAMP) AS dt_evento, vl_proficiencia_lp, in_alfabetizado AS in_alfabetizado_origem,

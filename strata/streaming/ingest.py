@@ -150,7 +150,7 @@ def students_as_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     return lake.read(P.EVENT_SOURCE)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- cross-check SQL (DuckDB)
 
 _EVENT_COLUMNS_SQL = ", ".join(
     "CAST(dt_evento AS TIMESTAMP) AS dt_evento" if c == "dt_evento" else c for c in EVENT_COLUMNS

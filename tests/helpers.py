@@ -1,4 +1,4 @@
-"""Shared helpers: DuckDB reference runs and order-insensitive comparison."""
+"""Shared helpers: DuckDB cross-check runs and order-insensitive comparison."""
 
 from __future__ import annotations
 

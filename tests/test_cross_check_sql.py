@@ -90,5 +90,5 @@ def con(folder):
 
 
 @pytest.mark.parametrize("query,sql,drop", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, folder, con, query, sql, drop):
+def test_matches_cross_check_sql(spark, folder, con, query, sql, drop):
     assert_same(query(spark, folder), con, sql, drop)

@@ -273,3 +273,10 @@ def test_preview_and_latest(spark):
     df = spark.createDataFrame([(1, "b"), (1, "a"), (3, "c"), (2, "d")], "t int, id string")
     assert preview(df, 2).count() == 2
     assert [(r.posicao, r.id) for r in latest(df, "t", 3, "id").collect()] == [(1, "c"), (2, "d"), (3, "a")]
+
+
+def test_batch_indicators_use_the_delivered_flag(spark):
+    # A made-up pupil scored above the cut but delivered as not literate stays not literate.
+    df = spark.createDataFrame([(1, 800.0, 0), (1, 700.0, 1)], "g int, vl_proficiencia_lp double, in_alfabetizado int")
+    row = indicators(df, ["g"]).first()
+    assert (row.percentual_alfabetizados, row.percentual_nao_alfabetizados) == (50.0, 50.0)
