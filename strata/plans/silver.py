@@ -9,6 +9,9 @@ padding both survive.
 
 The layer job records the cleaning funnel and the NULL profile with
 ``DataFrame.observe`` while it writes, so the audits cost no extra pass.
+Observed metrics are for monitoring: if Spark re-runs a finished stage
+after losing an executor, they can count those rows twice. The exact
+audits are the ``cleaning_funnel`` and ``silver_null_profile`` queries.
 """
 
 from __future__ import annotations
