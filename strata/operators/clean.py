@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.text import trim_spaces
-from strata.sources.schema import lowercase_columns, quoted
+from strata.sources.schema import ident, lowercase_columns, quoted
 
 __all__ = [
     "dedupe",
@@ -43,11 +42,13 @@ def keep_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def trim_strings(df: DataFrame) -> DataFrame:
     """Trim U+0020 spaces around every top-level string column, in one projection."""
-    cols = [
-        trim_spaces(quoted(f.name)).alias(f.name) if isinstance(f.dataType, T.StringType) else quoted(f.name)
+    if not any(isinstance(f.dataType, T.StringType) for f in df.schema.fields):
+        return df
+    exprs = [
+        f"trim(BOTH ' ' FROM {ident(f.name)}) AS {ident(f.name)}" if isinstance(f.dataType, T.StringType) else ident(f.name)
         for f in df.schema.fields
     ]
-    return df.select(*cols)
+    return df.selectExpr(*exprs)
 
 
 def dedupe(df: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
@@ -63,9 +64,9 @@ def dedupe(df: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
     if not ignored:
         return df.dropDuplicates()
     out = df.groupBy(*[quoted(k) for k in keys]).agg(
-        *[F.max(quoted(c)).alias(c) for c in ignored]
+        *[F.expr(f"max({ident(c)}) AS {ident(c)}") for c in ignored]
     )
-    return out.select(*[quoted(c) for c in df.columns])
+    return out.selectExpr(*[ident(c) for c in df.columns])
 
 
 def dedupe_by(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column], cols: Sequence[str]) -> DataFrame:

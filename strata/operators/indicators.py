@@ -23,9 +23,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.numeric import SCORE_SUM_TYPE, is_special, round2, round_ratio
+from strata.functions.numeric import SCORE_SUM_TYPE, round2, round_ratio
 from strata.preset import COUNT_CHANGE, DIFFERENCES, FLAG, MEASURES, PREVIOUS_SUFFIX, SCORE
-from strata.sources.schema import quoted
+from strata.sources.schema import ident, quoted
 
 # Additive parts kept per group.
 PARTS = (
@@ -42,24 +42,24 @@ PARTS = (
 
 def measure_parts(df: DataFrame, keys: Sequence[str], score: str = SCORE, flag: str = FLAG) -> DataFrame:
     """Additive parts of the four measures per ``keys`` group (one hash aggregate)."""
-    s = quoted(score)
-    f = quoted(flag)
-    special = is_special(s)
-    return df.groupBy(*[quoted(k) for k in keys]).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(~special, s)).alias("score_n"),
-        F.sum(F.when(~special, s).cast(SCORE_SUM_TYPE)).alias("score_sum"),
-        F.count_if(special).alias("score_special_n"),
-        F.sum(F.when(special, s)).alias("score_special_sum"),
-        F.count(f).alias("flag_n"),
-        F.sum(f.cast("bigint")).alias("flag_sum"),
-        F.count_if(f == F.lit(0)).alias("flag_zero"),
-    )
+    s, f = ident(score), ident(flag)
+    special = f"(isnan({s}) OR abs({s}) = double('inf'))"
+    parts = [
+        "count(1) AS n_rows",
+        f"count(CASE WHEN NOT {special} THEN {s} END) AS score_n",
+        f"sum(CAST(CASE WHEN NOT {special} THEN {s} END AS {SCORE_SUM_TYPE})) AS score_sum",
+        f"count_if({special}) AS score_special_n",
+        f"sum(CASE WHEN {special} THEN {s} END) AS score_special_sum",
+        f"count({f}) AS flag_n",
+        f"sum(CAST({f} AS bigint)) AS flag_sum",
+        f"count_if({f} = 0) AS flag_zero",
+    ]
+    return df.groupBy(*[quoted(k) for k in keys]).agg(*[F.expr(p) for p in parts])
 
 
 def rollup(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Parts of a coarser grain: the sum of each part over the ``keys`` groups."""
-    return parts.groupBy(*[quoted(k) for k in keys]).agg(*[F.sum(p).alias(p) for p in PARTS])
+    return parts.groupBy(*[quoted(k) for k in keys]).agg(*[F.expr(f"sum({p}) AS {p}") for p in PARTS])
 
 
 def mean_score():

@@ -24,9 +24,14 @@ _NUMERIC_ORDER = (
 )
 
 
+def ident(name: str) -> str:
+    """``name`` as a quoted SQL identifier, safe for names holding dots or spaces."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def quoted(name: str) -> Column:
     """Column by exact name, safe for names holding dots or spaces."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(ident(name))
 
 
 def lowercase_columns(df: DataFrame) -> DataFrame:
@@ -132,14 +137,15 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     single node for the optimizer.
     """
     by_lower = {c.lower(): c for c in df.columns}
-    cols = []
+    types = {f.name: f.dataType for f in df.schema.fields}
+    exprs = []
     for field in schema.fields:
         source = by_lower.get(field.name.lower())
+        target = field.dataType.simpleString()
         if source is None:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+            exprs.append(f"CAST(NULL AS {target}) AS {ident(field.name)}")
+        elif types[source] != field.dataType:
+            exprs.append(f"CAST({ident(source)} AS {target}) AS {ident(field.name)}")
         else:
-            col = quoted(source)
-            if df.schema[source].dataType != field.dataType:
-                col = col.cast(field.dataType)
-            cols.append(col.alias(field.name))
-    return df.select(*cols)
+            exprs.append(f"{ident(source)} AS {ident(field.name)}")
+    return df.selectExpr(*exprs)
