@@ -4,8 +4,10 @@
     python -m strata ingest SOURCES LAKE   # drain SOURCES/eventos_streaming_origem* into LAKE
 
 SOURCES holds the deliveries as ``<table>.parquet``; LAKE is the folder the
-tables (and the stream checkpoint) are written to. Spark settings come from
-``spark-submit`` or the environment as usual.
+tables (and the stream checkpoint) are written to, or ``catalog:NAMESPACE``
+to write managed tables into that catalog namespace (``catalog:`` alone uses
+the current one). Spark settings come from ``spark-submit`` or the
+environment as usual.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import logging
 from strata import preset as P
 from strata.plans.batch import run_batch
 from strata.session import build_session
-from strata.sources import Lakehouse, ParquetFolder
+from strata.sources import CatalogLakehouse, Lakehouse, ParquetFolder
 from strata.streaming.ingest import EventIngest
 
 
@@ -24,19 +26,22 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m strata")
     parser.add_argument("command", choices=["batch", "ingest"])
     parser.add_argument("sources", help="folder holding the deliveries as <table>.parquet")
-    parser.add_argument("lake", help="folder the tables are written to")
+    parser.add_argument("lake", help="folder the tables are written to, or catalog:NAMESPACE")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
 
     spark = build_session("strata")
-    lake = Lakehouse(spark, args.lake)
+    if args.lake.startswith("catalog:"):
+        lake = CatalogLakehouse(spark, args.lake[len("catalog:"):] or None)
+    else:
+        lake = Lakehouse(spark, args.lake)
     if args.command == "batch":
         report = run_batch(lake, ParquetFolder(spark, args.sources))
         report.counts.show(truncate=False)
     else:
         ingest = EventIngest(lake, args.sources, f"{P.EVENT_SOURCE}*")
         run = ingest.run()
-        print(f"ingested {run.rows} rows in {run.batches} micro-batches into {lake.path(P.EVENT_SINK)}")
+        print(f"ingested {run.rows} rows in {run.batches} micro-batches into {P.EVENT_SINK}")
 
 
 if __name__ == "__main__":

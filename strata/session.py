@@ -38,6 +38,16 @@ def shared_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def stable_root(spark: SparkSession) -> str:
+    """The configured shared folder itself, the same for every application that names it.
+
+    ``shared_root`` adds a folder per application; state that must outlive
+    the application (stream checkpoints) goes here instead.
+    """
+    configured = spark.sparkContext.getConf().get(CHECKPOINT_DIR_CONF, None)
+    return configured.rstrip("/") if configured else shared_root(spark).rstrip("/")
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A folder under the shared root that no other run uses."""
     root = shared_root(spark).rstrip("/")

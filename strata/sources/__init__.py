@@ -9,10 +9,11 @@ from strata.sources.deliveries import (
     resolve,
     resolve_all,
 )
-from strata.sources.lakehouse import Lakehouse
+from strata.sources.lakehouse import CatalogLakehouse, Lakehouse
 from strata.sources.schema import SchemaConflict, conform, lowercase_columns, unify, widen
 
 __all__ = [
+    "CatalogLakehouse",
     "CatalogTables",
     "Delivery",
     "Lakehouse",

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.session import new_run_dir
-from strata.sources.schema import SchemaConflict, conform, quoted, widen
+from strata.session import new_run_dir, stable_root
+from strata.sources.schema import SchemaConflict, conform, ident, quoted, widen
 
 
 class Lakehouse:
@@ -51,15 +51,25 @@ class Lakehouse:
         except AnalysisException:
             return False
 
-    def read(self, name: str) -> DataFrame:
-        """The stored rows of ``name`` (scan; filters and projections push down)."""
+    def _load(self, name: str) -> DataFrame:
         reader = self.spark.read.format(self.fmt)
         if name in self._evolved:
             reader = reader.option("mergeSchema", "true")
+        return reader.load(self.path(name))
+
+    def _save(self, writer, name: str) -> None:
+        writer.save(self.path(name))
+
+    def _add_columns(self, name: str, fields: Sequence[T.StructField]) -> None:
+        """Make room for new columns before an append; files read them as NULL when merged."""
+        self._evolved.add(name)
+
+    def read(self, name: str) -> DataFrame:
+        """The stored rows of ``name`` (scan; filters and projections push down)."""
+        df = self._load(name)
         schema = self._schemas.get(name)
         if schema is None:
-            return reader.load(self.path(name))
-        df = reader.load(self.path(name))
+            return df
         cols = []
         for field in schema.fields:
             col = quoted(field.name)
@@ -78,7 +88,7 @@ class Lakehouse:
         writer = df.write.format(self.fmt).mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.save(self.path(name))
+        self._save(writer, name)
         self._schemas[name] = df.schema
         self._evolved.discard(name)
         return name
@@ -92,7 +102,7 @@ class Lakehouse:
         them as NULL.
         """
         if not self.exists(name):
-            df.write.format(self.fmt).mode("append").save(self.path(name))
+            self._save(df.write.format(self.fmt).mode("append"), name)
             self._schemas[name] = df.schema
             return name
         stored = self.read(name).schema
@@ -115,10 +125,10 @@ class Lakehouse:
             fields.append(T.StructField(field.name, target, True))
         fields.extend(T.StructField(f.name, f.dataType, True) for f in extra)
         schema = T.StructType(fields)
-        conform(df, schema).write.format(self.fmt).mode("append").save(self.path(name))
-        self._schemas[name] = schema
         if extra:
-            self._evolved.add(name)
+            self._add_columns(name, extra)
+        self._save(conform(df, schema).write.format(self.fmt).mode("append"), name)
+        self._schemas[name] = schema
         return name
 
     def row_counts(self, names: Sequence[str]) -> DataFrame:
@@ -133,3 +143,35 @@ class Lakehouse:
         for f in frames[1:]:
             out = out.unionByName(f)
         return out
+
+
+class CatalogLakehouse(Lakehouse):
+    """Tables registered in the session catalog, optionally under ``namespace``.
+
+    Each table is a managed table written with ``saveAsTable``; schema
+    evolution on append is ``ALTER TABLE ... ADD COLUMNS`` followed by the
+    append. Stream checkpoints of this store live under the configured
+    ``spark.checkpoint.dir``, keyed by namespace, so they outlive the
+    application.
+    """
+
+    def __init__(self, spark: SparkSession, namespace: str | None = None, fmt: str = "parquet"):
+        root = f"{stable_root(spark)}/catalog/{namespace or 'default'}"
+        super().__init__(spark, root, fmt)
+        self.namespace = namespace
+
+    def table_name(self, name: str) -> str:
+        return f"{self.namespace}.{name}" if self.namespace else name
+
+    def exists(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.table_name(name))
+
+    def _load(self, name: str) -> DataFrame:
+        return self.spark.table(self.table_name(name))
+
+    def _save(self, writer, name: str) -> None:
+        writer.saveAsTable(self.table_name(name))
+
+    def _add_columns(self, name: str, fields: Sequence[T.StructField]) -> None:
+        cols = ", ".join(f"{ident(f.name)} {f.dataType.simpleString()}" for f in fields)
+        self.spark.sql(f"ALTER TABLE {self.table_name(name)} ADD COLUMNS ({cols})")

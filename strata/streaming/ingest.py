@@ -21,7 +21,7 @@ from strata.operators.ingest import stamp
 from strata.operators.rank import latest
 from strata.plans.gold import gold_student_frame
 from strata.sources.deliveries import ParquetFolder
-from strata.sources.lakehouse import Lakehouse
+from strata.sources.lakehouse import CatalogLakehouse, Lakehouse
 from strata.streaming.events import EVENT_COLUMNS, to_events
 
 
@@ -63,25 +63,28 @@ class IngestRun:
 
 def ingest_stream(
     events: DataFrame,
-    sink_path: str,
+    sink_path: str | None,
     checkpoint: str,
     name: str = P.STREAM_QUERY_NAME,
     fmt: str = "parquet",
+    table: str | None = None,
 ) -> IngestRun:
     """Append ``events`` to the table at ``sink_path`` until the backlog is drained, then stop.
 
+    With ``table`` the sink is that catalog table instead (created on first use).
+
     Uses the available-now trigger: everything present when the run starts
     is processed (in as many micro-batches as the source limits allow), the
     query stops by itself and this call blocks until it has finished.
     """
-    query = (
+    writer = (
         events.writeStream.format(fmt)
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
         .queryName(name)
         .trigger(availableNow=True)
-        .start(sink_path)
     )
+    query = writer.toTable(table) if table else writer.start(sink_path)
     query.awaitTermination()
     exc = query.exception()
     if exc is not None:
@@ -103,10 +106,14 @@ class EventIngest:
     def run(self) -> IngestRun:
         """Ingest every source file not yet processed under this checkpoint, then stop."""
         stream = stamp_stream(read_stream(self.lake.spark, self.source_folder, self.file_glob))
+        if isinstance(self.lake, CatalogLakehouse):
+            return ingest_stream(stream, None, self.checkpoint, table=self.lake.table_name(P.EVENT_SINK))
         return ingest_stream(stream, self.lake.path(P.EVENT_SINK), self.checkpoint)
 
     def stored(self) -> DataFrame:
         """The sink's rows (only files committed by the stream are read)."""
+        if isinstance(self.lake, CatalogLakehouse):
+            return self.lake.read(P.EVENT_SINK)
         return self.lake.spark.read.parquet(self.lake.path(P.EVENT_SINK))
 
 

@@ -37,3 +37,10 @@ def test_ingest_command_is_incremental(spark, tmp_path, capsys):
     out = capsys.readouterr().out
     assert "ingested 30 rows" in out and "ingested 0 rows" in out
     assert spark.read.parquet(f"{lake_root}/{P.EVENT_SINK}").count() == 30
+
+
+def test_batch_command_into_a_catalog_namespace(spark, tmp_path):
+    sources = write_deliveries(spark, str(tmp_path / "deliveries"))
+    spark.sql("CREATE DATABASE IF NOT EXISTS strata_cli_case")
+    main(["batch", sources, "catalog:strata_cli_case"])
+    assert spark.table("strata_cli_case.gold_indicador_brasil").count() == 2
