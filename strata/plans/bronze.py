@@ -24,7 +24,7 @@ from strata.operators.ingest import consolidate
 from strata.sources.deliveries import ParquetFolder, resolve, resolve_all
 from strata.session import run_together
 from strata.sources.lakehouse import Lakehouse
-from strata.sources.schema import SchemaConflict, lowercase_columns, unify, widen
+from strata.sources.schema import lowercase_columns, unify, widen
 
 
 def bronze_frame(source, entity: str, periods: Sequence[int] = P.PERIODS, origin: str = P.BATCH_ORIGIN) -> DataFrame:
@@ -177,13 +177,6 @@ def cross_period_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-__all__ = [
-    "SchemaConflict",
-    "bronze_frame",
-    "build_bronze",
-    "schema_audit_rows",
-]
-
 
 # ---------------------------------------------------------------- cross-check SQL (DuckDB)
 # Independent statements of what the bronze-level queries return, over the

@@ -4,6 +4,7 @@ import pytest
 
 from fixture_data import write_deliveries
 from strata.plans import batch, bronze, dashboard, gold, silver
+from strata.sources import ParquetFolder
 
 NI = "Não Informado"
 
@@ -129,14 +130,8 @@ def test_batch_counts_and_rerun(spark, folder):
 
 
 def test_dashboard_on_fixture(spark, folder):
-    kpi = dashboard.kpis(gold.student_parts(gold.gold_student_frame(_source(spark, folder)))).collect()[0]
+    kpi = dashboard.kpis(gold.student_parts(gold.gold_student_frame(ParquetFolder(spark, folder)))).collect()[0]
     assert (kpi.total_alunos, kpi.n_municipios) == (10, 3)
     assert kpi.percentual_alfabetizados == 55.56  # 5 of 9 set flags
     top = dashboard.top_municipalities(spark, folder).collect()
     assert [(r.posicao, r.co_municipio) for r in top] == [(1, 200), (2, 100), (3, 999)]
-
-
-def _source(spark, folder):
-    from strata.sources import ParquetFolder
-
-    return ParquetFolder(spark, folder)
