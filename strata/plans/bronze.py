@@ -53,8 +53,9 @@ def schema_audit_rows(source, entities: Sequence[str] = P.ENTITIES, periods: Seq
     numeric-versus-text conflicts between deliveries.
     """
     rows = []
+    deliveries = resolve_all(source, entities, periods)
     for entity in entities:
-        schemas = [lowercase_columns(d.frame).schema for d in resolve(source, entity, periods)]
+        schemas = [lowercase_columns(d.frame).schema for d in deliveries[entity]]
         final = unify(schemas)
         for field in final.fields:
             per_period = []

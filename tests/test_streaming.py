@@ -68,3 +68,13 @@ def test_backlog_is_drained_in_bounded_batches(spark, tmp_path):
     stream = stamp_stream(read_stream(spark, lake.path(P.EVENT_SOURCE), max_files_per_trigger=1))
     run = ingest_stream(stream, lake.path(P.EVENT_SINK), str(tmp_path / "checkpoint"))
     assert (run.rows, run.batches) == (90, 3)
+
+
+def test_stream_plan_keeps_no_state(spark, tmp_path):
+    lake = Lakehouse(spark, str(tmp_path / "lake"))
+    lake.append(to_events(made_up_pupils(spark, 0)), P.EVENT_SOURCE)
+    stream = stamp_stream(read_stream(spark, lake.path(P.EVENT_SOURCE)))
+    assert stream.isStreaming
+    plan = stream._jdf.queryExecution().analyzed().toString()
+    for stateful in ("Aggregate", "Deduplicate", "EventTimeWatermark", "Join"):
+        assert stateful not in plan
