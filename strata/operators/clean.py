@@ -24,7 +24,7 @@ __all__ = [
 
 def project(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Keep ``cols`` in that order."""
-    return df.select(*[quoted(c) for c in cols])
+    return df.selectExpr(*[ident(c) for c in cols])
 
 
 def keep_equal(df: DataFrame, col: str, value) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.session import new_run_dir, stable_root
-from strata.sources.schema import SchemaConflict, conform, ident, quoted, widen
+from strata.sources.schema import SchemaConflict, conform, ident, widen
 
 
 class Lakehouse:
@@ -70,13 +70,14 @@ class Lakehouse:
         schema = self._schemas.get(name)
         if schema is None:
             return df
-        cols = []
-        for field in schema.fields:
-            col = quoted(field.name)
-            if df.schema[field.name].dataType != field.dataType:
-                col = col.cast(field.dataType)
-            cols.append(col.alias(field.name))
-        return df.select(*cols)
+        stored = {f.name: f.dataType for f in df.schema.fields}
+        exprs = [
+            ident(f.name)
+            if stored[f.name] == f.dataType
+            else f"CAST({ident(f.name)} AS {f.dataType.simpleString()}) AS {ident(f.name)}"
+            for f in schema.fields
+        ]
+        return df.selectExpr(*exprs)
 
     def overwrite(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> str:
         """Replace data and schema of ``name`` with ``df``; reruns add nothing twice.
