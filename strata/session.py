@@ -58,13 +58,16 @@ def build_session(app_name: str = "strata", master: str | None = None) -> SparkS
     """Session with the settings the jobs are tuned for.
 
     Adaptive execution re-plans joins and coalesces small shuffle partitions
-    at run time and splits skewed join partitions; timestamps are kept in UTC.
+    at run time and splits skewed join partitions; partitioned writes keep a
+    few files open per task instead of sorting each task's rows by the
+    partition column; timestamps are kept in UTC.
     """
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.maxConcurrentOutputFileWriters", "4")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
     )
