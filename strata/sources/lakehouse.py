@@ -53,7 +53,9 @@ class Lakehouse:
 
     def _load(self, name: str) -> DataFrame:
         reader = self.spark.read.format(self.fmt)
-        if name in self._evolved:
+        # A table this object did not write, or one that gained columns, may hold files with
+        # different column sets; merging their schemas keeps every column visible.
+        if name in self._evolved or name not in self._schemas:
             reader = reader.option("mergeSchema", "true")
         return reader.load(self.path(name))
 

@@ -280,3 +280,12 @@ def test_batch_indicators_use_the_delivered_flag(spark):
     df = spark.createDataFrame([(1, 800.0, 0), (1, 700.0, 1)], "g int, vl_proficiencia_lp double, in_alfabetizado int")
     row = indicators(df, ["g"]).first()
     assert (row.percentual_alfabetizados, row.percentual_nao_alfabetizados) == (50.0, 50.0)
+
+
+def test_reopened_lake_sees_evolved_columns(spark, tmp_path):
+    root = str(tmp_path / "lake")
+    first = Lakehouse(spark, root)
+    first.append(spark.createDataFrame([(1,)], "id int"), "t")
+    first.append(spark.createDataFrame([(2, "x")], "id int, extra string"), "t", evolve=True)
+    reopened = Lakehouse(spark, root)
+    assert sorted(tuple(r) for r in reopened.read("t").select("id", "extra").collect()) == [(1, None), (2, "x")]
