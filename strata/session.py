@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
 
@@ -54,6 +55,32 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_run_dir(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that ``new_run_dir`` named in this run, with all it holds."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Yield ``store(df, name)``, which writes a table to the shared folder and reads it back.
+
+    Stored steps survive the loss of an executor and are computed once. The
+    tables go when the block ends, so what leaves the block must have been
+    stored elsewhere before (``cut_lineage``) or be read no more.
+    """
+    folder = new_run_dir(spark, label)
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    try:
+        yield store
+    finally:
+        remove_run_dir(spark, folder)
+
+
 def build_session(app_name: str = "strata", master: str | None = None) -> SparkSession:
     """Session with the settings the jobs are tuned for.
 
