@@ -5,9 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, line_dedup, near_duplicates, packing, toxicity
+from strata.llm import decontamination, line_dedup, near_duplicates, packing, quality_rules, sharding, toxicity, url_filter
+from strata.llm.url_filter import Rule
 
 TOXIC_CUT = 0.3
+SHARDS = 24
+URL_RULES = (
+    Rule("org", "/", "allow"),
+    Rule("example.org", "/es/", "block"),
+    Rule("example.org", "/en/1", "block"),
+    Rule("com", "/fr/", "allow"),
+    Rule("com", "/de/", "block"),
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,3 +56,32 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that an earlier one holds already."""
     return line_dedup.remove_repeated_lines(_table(spark, folder, "documents")).select("doc_id", "text", "removed_lines")
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and slot of every document among 24 equal shards, and its shard if there were one more."""
+    key = F.col("doc_id")
+    placed = _table(spark, folder, "documents").select(
+        "doc_id",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
+        F.crc32(F.coalesce(F.col("text"), F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        sharding.rendezvous_shard(key, [1.0] * SHARDS).alias("shard"),
+        sharding.rendezvous_shard(key, [1.0] * (SHARDS + 1)).alias("grown_shard"),
+    )
+    return sharding.number_slots(placed, "shard", "doc_id", "slot").select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
+def judged_urls(pages: DataFrame, listing: DataFrame) -> DataFrame:
+    """Verdict on every page's URL by the rules on hosts and paths, else by the list of blocked URLs."""
+    judged = url_filter.judge_urls(pages.select("page_id", "url"), "url", URL_RULES, listing)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures of every document, and whether it passes the base limits and the certified rules."""
+    judged = quality_rules.apply_rules(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), (~failed & (F.size("rejected_by") == 0)).alias("kept"), "rejected_by"
+    )
