@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, line_dedup, near_duplicates, packing, quality_rules, sharding, toxicity, url_filter
+from strata.llm import decontamination, language_id, line_dedup, near_duplicates, packing, quality_rules, sharding, toxicity, url_filter
 from strata.llm.url_filter import Rule
 
 TOXIC_CUT = 0.3
@@ -85,3 +85,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), (~failed & (F.size("rejected_by") == 0)).alias("kept"), "rejected_by"
     )
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every page, from models learned on the documents' texts."""
+    models = language_id.TextModels.train(_table(spark, folder, "documents"))
+    return language_id.identify_languages(_table(spark, folder, "pages"), models)
