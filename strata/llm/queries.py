@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, language_id, line_dedup, near_duplicates, packing, quality_rules, sharding, toxicity, url_filter
+from strata.llm import decontamination, language_id, line_dedup, near_duplicates, ngram_model, packing, quality_rules, sharding, toxicity, url_filter
 from strata.llm.url_filter import Rule
 
 TOXIC_CUT = 0.3
@@ -91,3 +91,11 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every page, from models learned on the documents' texts."""
     models = language_id.TextModels.train(_table(spark, folder, "documents"))
     return language_id.identify_languages(_table(spark, folder, "pages"), models)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under an n-gram model; a tenth of the ids is held out of training."""
+    documents = _table(spark, folder, "documents")
+    model = ngram_model.train(documents.where(_fold_of(10) != 0))
+    scores = ngram_model.score(documents, model)
+    return scores.select("doc_id", (_fold_of(10) == 0).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
