@@ -3,7 +3,8 @@
 Two sets that reach the similarity must share a token among the first few of
 each set (the prefix) under every global token order. Several orders are used:
 the first puts rare tokens first and finds the candidates, the others, ordered
-by hashes, must agree before two sets are compared. All orders put tokens last
+by hashes, must agree before two sets are compared, as must the counts of tokens in
+hashed cells, which bound what two sets can share. All orders put tokens last
 that very many documents share, judged by counts over all documents in hashed
 buckets, so that a common passage brings no candidates.
 
@@ -40,6 +41,8 @@ ORDER_SEEDS = (0x2545F4914F6CDD1D, 0x9E6C63D0876A9A47)
 # Buckets of the corpus counts: fixed size, whatever the corpus.
 _WORD_BUCKETS = 1 << 16
 _SHINGLE_BUCKETS = 1 << 14
+# Cells in which a set's tokens are counted.
+_CELLS = 128
 
 ROW_KEY = "xxhash64(doc_id, text)"
 
@@ -113,7 +116,7 @@ def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def _signatures(orders: TokenOrders, percent: int):
-    """Set size, node (hash of the set) and first prefix of every document."""
+    """Set size, node (hash of the set), cell counts and first prefix of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,6 +124,8 @@ def _signatures(orders: TokenOrders, percent: int):
                 tokens, common, bounds = orders.sets(*chunk.words())
                 prefix, own = orders.prefixes(tokens, common, bounds, percent, 1)
                 rows = slice(chunk.first_row, len(bounds) - 1)
+                cell = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) * _CELLS + (tokens & np.uint64(_CELLS - 1)).astype(np.int64)
+                cells = np.bincount(cell, minlength=_CELLS * (len(bounds) - 1)).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").slice(rows.start, rows.stop),
@@ -128,8 +133,9 @@ def _signatures(orders: TokenOrders, percent: int):
                         pa.array(np.diff(bounds)),
                         pa.array(range_hash(tokens, bounds[:-1], bounds[1:]).view(np.int64)),
                         _lists(prefix, own),
+                        pa.ListArray.from_arrays(pa.array(_CELLS * np.arange(len(bounds), dtype=np.int32)), pa.array(cells)),
                     ],
-                    names=["doc_id", "row_key", "n_shingles", "node", "prefix"],
+                    names=["doc_id", "row_key", "n_shingles", "node", "prefix", "cells"],
                 )
 
     return run
@@ -155,21 +161,29 @@ def _fits(a: str, b: str, percent: int) -> Column:
     return F.expr(f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) that share a prefix token under every hash order and reach the similarity."""
-    names = [f"prefix_{i}" for i in range(len(ORDER_SEEDS))]
+def _with_both(pairs: DataFrame, nodes: DataFrame, columns: list[str]) -> DataFrame:
+    """``pairs`` (a, b) with the ``columns`` of either node, named column_a and column_b."""
+    for side in "ab":
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
+    return pairs
+
 
-    def with_both(df: DataFrame, columns: list[str]) -> DataFrame:
-        for side in "ab":
-            df = df.join(sets.select(F.col("node").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
-        return df
+def _close(pairs: DataFrame, cells: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` whose cell counts allow the similarity."""
+    both = _with_both(pairs, cells, ["n_shingles", "cells"])
+    most = "aggregate(zip_with(cells_a, cells_b, (x, y) -> least(x, y)), 0L, (n, x) -> n + x)"
+    return both.where(f"(100 + {percent}) * {most} >= {percent} * (n_shingles_a + n_shingles_b)").select("a", "b")
 
-    passed = with_both(pairs, names)
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` that share a prefix token under every hash order and reach the similarity."""
+    names = [f"prefix_{i}" for i in range(len(ORDER_SEEDS))]
+    passed = _with_both(pairs, sets, names)
     for name in names:
         passed = passed.where(F.arrays_overlap(f"{name}_a", f"{name}_b"))
     shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
     union = F.size("tokens_a") + F.size("tokens_b") - shared
-    return cut_lineage(with_both(passed.select("a", "b"), ["tokens"]).where(100 * shared >= percent * union).select("a", "b"))
+    return cut_lineage(_with_both(passed.select("a", "b"), sets, ["tokens"]).where(100 * shared >= percent * union).select("a", "b"))
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -184,21 +198,27 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     keyed = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.expr(ROW_KEY).alias("row_key"), "text")
     orders = TokenOrders.of(documents, shingle_words)
     with scratch_tables(spark, "near-duplicates") as store:
-        schema = "doc_id long, row_key long, n_shingles long, node long, prefix array<long>"
+        schema = "doc_id long, row_key long, n_shingles long, node long, prefix array<long>, cells array<int>"
         signatures = store(keyed.mapInArrow(_signatures(orders, min_percent), schema), "signatures")
         members = signatures.where("n_shingles > 0").select("node", F.col("n_shingles").alias("n"), F.explode("prefix").alias("token"))
         shared = members.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("token")
         buckets = store(members.join(broadcast_if_small(cut_lineage(shared)), "token").distinct(), "buckets")
 
-        chosen = signatures.join(buckets.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("row_key").alias("row_key"))
-        texts = keyed.join(broadcast_if_small(cut_lineage(chosen.select("row_key"))), "row_key", "left_semi").select("text")
-        set_schema = "node long, tokens array<long>, " + ", ".join(f"prefix_{i} array<long>" for i in range(len(ORDER_SEEDS)))
-        sets = store(texts.mapInArrow(_full_sets(orders, min_percent), set_schema).dropDuplicates(["node"]), "sets")
+        def links_among(pairs: DataFrame, name: str) -> DataFrame:
+            """Verify candidates; whole sets are made only for nodes whose cell counts allow a link."""
+            ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+            nodes = store(signatures.join(ends, "node", "left_semi").select("node", "row_key", "n_shingles", "cells").dropDuplicates(["node"]), f"{name}-nodes")
+            close = store(_close(pairs, nodes, min_percent), f"{name}-close")
+            chosen = nodes.join(close.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi").select("row_key")
+            texts = keyed.join(broadcast_if_small(cut_lineage(chosen)), "row_key", "left_semi").select("text")
+            set_schema = "node long, tokens array<long>, " + ", ".join(f"prefix_{i} array<long>" for i in range(len(ORDER_SEEDS)))
+            sets = store(texts.mapInArrow(_full_sets(orders, min_percent), set_schema).dropDuplicates(["node"]), f"{name}-sets")
+            return _linked(close, sets, min_percent)
 
         rank = F.struct(F.xxhash64("node", F.col("token") % 2).alias("rank"), "node", "n")
         leaders = buckets.groupBy("token").agg(F.min(rank).alias("leader"))
         starred = buckets.join(leaders, "token").where("node <> leader.node").where(_fits("n", "leader.n", min_percent))
-        links = _linked(starred.select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct(), sets, min_percent)
+        links = links_among(store(starred.select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct(), "starred"), "first")
 
         groups = connected_components(links)
         placed = store(buckets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed")
@@ -206,13 +226,13 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
         strays = placed.join(main, "token").where("component <> main.component").select("token", F.col("node").alias("s"), F.col("n").alias("s_n"), F.col("component").alias("s_component"))
         across = strays.join(placed, "token").where("component <> s_component").where(_fits("n", "s_n", min_percent))
         pairs = across.select(F.least("node", "s").alias("a"), F.greatest("node", "s").alias("b")).distinct().join(links, ["a", "b"], "left_anti")
-        more = _linked(pairs, sets, min_percent)
+        more = links_among(store(pairs, "pairs"), "more")
         if not more.isEmpty():
             groups = connected_components(links.union(more))
 
         # texts without words are groups of their own
         group = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node"))
-        grouped = signatures.drop("prefix").join(groups, "node", "left").select("doc_id", "row_key", "n_shingles", group.alias("group"))
+        grouped = signatures.drop("prefix", "cells").join(groups, "node", "left").select("doc_id", "row_key", "n_shingles", group.alias("group"))
         first = grouped.where("group IS NOT NULL").groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first"))
         result = grouped.join(first, "group", "left").select(
             "doc_id",
