@@ -39,7 +39,7 @@ def main(argv: list[str] | None = None) -> None:
         report = run_batch(lake, ParquetFolder(spark, args.sources))
         report.counts.show(truncate=False)
     else:
-        ingest = EventIngest(lake, args.sources, f"{P.EVENT_SOURCE}*")
+        ingest = EventIngest(lake, f"{args.sources.rstrip('/')}/{P.EVENT_SOURCE}*")
         run = ingest.run()
         print(f"ingested {run.rows} rows in {run.batches} micro-batches into {P.EVENT_SINK}")
 

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Exact type used to sum scores: up to 12 integer digits and 6 decimals per value.
-SCORE_SUM_TYPE = "decimal(18,6)"
+# Exact type used to sum scores: up to 13 integer digits and 10 decimals per value, the most
+# that ``round_ratio`` can take without losing digits.
+SCORE_SUM_TYPE = "decimal(23,10)"
 
 
 def round_ratio(num: str, den: str) -> Column:

@@ -19,6 +19,6 @@ def is_blank(col: Column | str) -> Column:
 
 
 def strip_whitespace(col: Column | str) -> Column:
-    """Strip any leading and trailing white space (spaces, tabs, line breaks)."""
+    """Strip any leading and trailing white space, including no-break and other Unicode spaces."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")

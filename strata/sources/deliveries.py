@@ -41,6 +41,8 @@ class ParquetFolder:
             df.schema  # resolve now so a missing file fails here
             return df
         except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
             raise SourceMissing(f"source table {name!r} not found at {self.path(name)}") from exc
 
 

@@ -61,7 +61,8 @@ def _numeric_rank(dt: T.DataType) -> int | None:
 def widen(a: T.DataType | None, b: T.DataType | None, column: str = "?") -> T.DataType:
     """The type both ``a`` and ``b`` fit in: equal types stay, numerics widen.
 
-    A missing side (None) yields the other one. Decimals widen to a decimal
+    A missing side (None) yields the other one. A float next to an int or
+    bigint becomes double, since a float would change large ids. Decimals widen to a decimal
     holding both, or to double next to a floating type. Anything else
     (for example a number against text) is a conflict.
     """
@@ -78,6 +79,8 @@ def widen(a: T.DataType | None, b: T.DataType | None, column: str = "?") -> T.Da
         raise SchemaConflict(
             f"column {column!r} is {a.simpleString()} in one delivery and {b.simpleString()} in another"
         )
+    if isinstance(a, T.FloatType) != isinstance(b, T.FloatType) and max(ra, rb) == _NUMERIC_ORDER.index(T.FloatType) and min(ra, rb) >= _NUMERIC_ORDER.index(T.IntegerType):
+        return T.DoubleType()
     return a if ra >= rb else b
 
 
@@ -104,7 +107,7 @@ def _widen_decimal(a: T.DataType, b: T.DataType, column: str) -> T.DataType:
     scale = max(da.scale, db.scale)
     digits = max(da.precision - da.scale, db.precision - db.scale)
     if digits + scale > 38:
-        return T.DoubleType()
+        raise SchemaConflict(f"column {column!r} needs {digits + scale} digits; a decimal holds 38")
     return T.DecimalType(digits + scale, scale)
 
 

@@ -29,6 +29,15 @@ from strata.streaming.events import EVENT_COLUMNS, to_events
 # to the checkpoint, instead of one batch as large as the whole backlog.
 MAX_FILES_PER_TRIGGER = 1000
 
+_PROGRESS_CONF = "spark.sql.streaming.numRecentProgressUpdates"
+_PROGRESS_KEPT = 1_000_000
+
+
+def table_pattern(path: str) -> str:
+    """A path pattern for the table at ``path``, whether it is one file or a folder of part files."""
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/{{{name}}}"
+
 
 def read_stream(
     spark: SparkSession,
@@ -84,7 +93,14 @@ def ingest_stream(
         .queryName(name)
         .trigger(availableNow=True)
     )
-    query = writer.toTable(table) if table else writer.start(sink_path)
+    conf = events.sparkSession.conf
+    retained = conf.get(_PROGRESS_CONF)
+    # the counts below need the progress of every batch of the backlog
+    conf.set(_PROGRESS_CONF, str(_PROGRESS_KEPT))
+    try:
+        query = writer.toTable(table) if table else writer.start(sink_path)
+    finally:
+        conf.set(_PROGRESS_CONF, retained)
     query.awaitTermination()
     exc = query.exception()
     if exc is not None:
@@ -119,7 +135,7 @@ class EventIngest:
 
 def _ingested(spark: SparkSession, sf_dir: str, label: str) -> EventIngest:
     lake = Lakehouse.for_run(spark, label)
-    ingest = EventIngest(lake, sf_dir.rstrip("/"), f"{P.EVENT_SOURCE}.parquet")
+    ingest = EventIngest(lake, table_pattern(f"{sf_dir.rstrip('/')}/{P.EVENT_SOURCE}.parquet"))
     ingest.run()
     return ingest
 
