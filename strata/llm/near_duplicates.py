@@ -141,21 +141,44 @@ def _signatures(orders: TokenOrders, percent: int):
     return run
 
 
-def _full_sets(orders: TokenOrders, percent: int):
-    """Node, whole set and the prefixes under the hash orders."""
+def _hash_prefixes(orders: TokenOrders, percent: int):
+    """Node and the prefixes under the hash orders, as half of each token's bits: a false match only costs a comparison."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in chunks(batch.column("text")):
                 tokens, _, bounds = orders.sets(*chunk.words())
-                columns = {"node": pa.array(range_hash(tokens, bounds[:-1], bounds[1:]).view(np.int64)), "tokens": _lists(tokens, bounds)}
+                columns = {"node": batch.column("node").slice(chunk.first_row, len(bounds) - 1)}
                 for i, seed in enumerate(ORDER_SEEDS):
-                    columns[f"prefix_{i}"] = _lists(*orders.prefixes(tokens, None, bounds, percent, seed))
+                    prefix, own = orders.prefixes(tokens, None, bounds, percent, seed)
+                    columns[f"prefix_{i}"] = pa.ListArray.from_arrays(pa.array(own.astype(np.int32)), pa.array((prefix >> np.uint64(32)).astype(np.uint32).view(np.int32)))
                 yield pa.RecordBatch.from_pydict(columns)
 
     return run
 
 
+def _distinct_shingles(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """The shingle set of each text."""
+    for chunk in chunks(texts):
+        tokens, bounds = shingles(*chunk.words(), size)
+        for first, stop in zip(bounds[:-1], bounds[1:]):
+            yield np.unique(tokens[first:stop])
+
+
+def _similar(size: int, percent: int):
+    """The pairs (a, b) whose texts reach the similarity."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            reached = []
+            for x, y in zip(_distinct_shingles(batch.column("text_a"), size), _distinct_shingles(batch.column("text_b"), size)):
+                shared = len(np.intersect1d(x, y, assume_unique=True))
+                reached.append(100 * shared >= percent * (len(x) + len(y) - shared))
+            yield batch.select(["a", "b"]).filter(pa.array(reached, pa.bool_()))
+
+    return run
+
+
 def _fits(a: str, b: str, percent: int) -> Column:
     """Sizes that allow the similarity."""
     return F.expr(f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})")
@@ -175,15 +198,13 @@ def _close(pairs: DataFrame, cells: DataFrame, percent: int) -> DataFrame:
     return both.where(f"(100 + {percent}) * {most} >= {percent} * (n_shingles_a + n_shingles_b)").select("a", "b")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` that share a prefix token under every hash order and reach the similarity."""
+def _agreeing(pairs: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """The ``pairs`` that share a prefix token under every hash order."""
     names = [f"prefix_{i}" for i in range(len(ORDER_SEEDS))]
-    passed = _with_both(pairs, sets, names)
+    passed = _with_both(pairs, prefixes, names)
     for name in names:
         passed = passed.where(F.arrays_overlap(f"{name}_a", f"{name}_b"))
-    shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    union = F.size("tokens_a") + F.size("tokens_b") - shared
-    return cut_lineage(_with_both(passed.select("a", "b"), sets, ["tokens"]).where(100 * shared >= percent * union).select("a", "b"))
+    return passed.select("a", "b")
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -205,15 +226,16 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
         buckets = store(members.join(broadcast_if_small(cut_lineage(shared)), "token").distinct(), "buckets")
 
         def links_among(pairs: DataFrame, name: str) -> DataFrame:
-            """Verify candidates; whole sets are made only for nodes whose cell counts allow a link."""
+            """Verify candidates; texts are moved only for nodes whose cell counts allow a link."""
             ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
             nodes = store(signatures.join(ends, "node", "left_semi").select("node", "row_key", "n_shingles", "cells").dropDuplicates(["node"]), f"{name}-nodes")
             close = store(_close(pairs, nodes, min_percent), f"{name}-close")
-            chosen = nodes.join(close.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi").select("row_key")
-            texts = keyed.join(broadcast_if_small(cut_lineage(chosen)), "row_key", "left_semi").select("text")
-            set_schema = "node long, tokens array<long>, " + ", ".join(f"prefix_{i} array<long>" for i in range(len(ORDER_SEEDS)))
-            sets = store(texts.mapInArrow(_full_sets(orders, min_percent), set_schema).dropDuplicates(["node"]), f"{name}-sets")
-            return _linked(close, sets, min_percent)
+            chosen = store(nodes.join(close.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi").select("row_key", "node"), f"{name}-chosen")
+            texts = store(keyed.join(broadcast_if_small(chosen), "row_key").select("node", "text").dropDuplicates(["node"]), f"{name}-texts")
+            prefix_schema = "node long, " + ", ".join(f"prefix_{i} array<int>" for i in range(len(ORDER_SEEDS)))
+            prefixes = store(texts.mapInArrow(_hash_prefixes(orders, min_percent), prefix_schema), f"{name}-prefixes")
+            agreeing = store(_agreeing(close, prefixes), f"{name}-agreeing")
+            return store(_with_both(agreeing, texts, ["text"]).mapInArrow(_similar(shingle_words, min_percent), "a long, b long"), f"{name}-links")
 
         rank = F.struct(F.xxhash64("node", F.col("token") % 2).alias("rank"), "node", "n")
         leaders = buckets.groupBy("token").agg(F.min(rank).alias("leader"))
