@@ -3,7 +3,9 @@
     python -m strata batch  SOURCES LAKE   # bronze, silver and gold tables under LAKE
     python -m strata ingest SOURCES LAKE   # drain SOURCES/eventos_streaming_origem* into LAKE
 
-SOURCES holds the deliveries as ``<table>.parquet``; LAKE is the folder the
+SOURCES is the folder that holds the deliveries as ``<table>.parquet``; the
+batch layers also read them from a catalog, as ``catalog:NAMESPACE``, and take
+the delivery periods from ``--periods``. LAKE is the folder the
 tables (and the stream checkpoint) are written to, or ``catalog:NAMESPACE``
 to write managed tables into that catalog namespace (``catalog:`` alone uses
 the current one). Spark settings come from ``spark-submit`` or the
@@ -19,24 +21,34 @@ from strata import preset as P
 from strata.plans.batch import run_batch
 from strata.session import build_session
 from strata.sources import CatalogLakehouse, Lakehouse, ParquetFolder
+from strata.sources.deliveries import CatalogTables
 from strata.streaming.ingest import EventIngest
 
+CATALOG = "catalog:"
+
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m strata")
     parser.add_argument("command", choices=["batch", "ingest"])
-    parser.add_argument("sources", help="folder holding the deliveries as <table>.parquet")
+    parser.add_argument("sources", help="folder holding the deliveries as <table>.parquet, or catalog:NAMESPACE (batch only)")
     parser.add_argument("lake", help="folder the tables are written to, or catalog:NAMESPACE")
+    parser.add_argument("--periods", type=int, nargs="+", default=P.PERIODS, metavar="YEAR", help="delivery periods of the batch layers")
     args = parser.parse_args(argv)
+    if args.command == "ingest" and args.sources.startswith(CATALOG):
+        parser.error("ingest reads a folder, not a catalog")
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
 
     spark = build_session("strata")
-    if args.lake.startswith("catalog:"):
-        lake = CatalogLakehouse(spark, args.lake[len("catalog:"):] or None)
+    if args.lake.startswith(CATALOG):
+        lake = CatalogLakehouse(spark, args.lake.removeprefix(CATALOG) or None)
     else:
         lake = Lakehouse(spark, args.lake)
     if args.command == "batch":
-        report = run_batch(lake, ParquetFolder(spark, args.sources))
+        if args.sources.startswith(CATALOG):
+            source = CatalogTables(spark, args.sources.removeprefix(CATALOG) or None)
+        else:
+            source = ParquetFolder(spark, args.sources)
+        report = run_batch(lake, source, periods=args.periods)
         report.counts.show(truncate=False)
     else:
         ingest = EventIngest(lake, f"{args.sources.rstrip('/')}/{P.EVENT_SOURCE}*")

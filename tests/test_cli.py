@@ -44,3 +44,13 @@ def test_batch_command_into_a_catalog_namespace(spark, tmp_path):
     spark.sql("CREATE DATABASE IF NOT EXISTS strata_cli_case")
     main(["batch", sources, "catalog:strata_cli_case"])
     assert spark.table("strata_cli_case.gold_indicador_brasil").count() == 2
+
+
+def test_batch_command_from_a_catalog_for_chosen_periods(spark, tmp_path):
+    sources = write_deliveries(spark, str(tmp_path / "deliveries"))
+    spark.sql("CREATE DATABASE IF NOT EXISTS strata_cli_sources")
+    for path in (tmp_path / "deliveries").glob("df_*_25.parquet"):
+        spark.read.parquet(f"{sources}/{path.name}").write.mode("overwrite").saveAsTable(f"strata_cli_sources.{path.stem}")
+    lake_root = str(tmp_path / "lake")
+    main(["batch", "catalog:strata_cli_sources", lake_root, "--periods", "2025"])
+    assert [r[0] for r in Lakehouse(spark, lake_root).read(P.GOLD_NATIONAL).select(P.YEAR).collect()] == [2025]
