@@ -8,6 +8,11 @@ hashed cells, which bound what two sets can share. All orders put tokens last
 that very many documents share, judged by counts over all documents in hashed
 buckets, so that a common passage brings no candidates.
 
+A shared token also tells how much two sets can share at most: nothing before
+the first shared token, so no more than what follows it in the shorter rest.
+Edited copies put their own rare tokens first, hence copies with many edits
+meet the group's common tokens too late to be compared with each other.
+
 Groups need connected documents, not all pairs. Equal sets are one node. Each
 prefix token first links its nodes to a leader; afterwards only nodes that the
 links left outside their leader's group are compared with all others of the
@@ -40,7 +45,7 @@ ORDER_SEEDS = (0x2545F4914F6CDD1D, 0x9E6C63D0876A9A47)
 
 # Buckets of the corpus counts: fixed size, whatever the corpus.
 _WORD_BUCKETS = 1 << 16
-_SHINGLE_BUCKETS = 1 << 14
+_SHINGLE_BUCKETS = 1 << 16
 # Cells in which a set's tokens are counted.
 _CELLS = 128
 
@@ -180,8 +185,12 @@ def _similar(size: int, percent: int):
 
 
 def _fits(a: str, b: str, percent: int) -> Column:
-    """Sizes that allow the similarity."""
-    return F.expr(f"100 * least({a}, {b}) >= {percent} * greatest({a}, {b})")
+    """Whether sets of which a token is the first shared one can reach the similarity.
+
+    ``a`` and ``b`` prefix the columns n (set size) and reach (tokens from the
+    shared one on, which are all that the sets can share).
+    """
+    return F.expr(f"(100 + {percent}) * least({a}reach, {b}reach) >= {percent} * ({a}n + {b}n)")
 
 
 def _with_both(pairs: DataFrame, nodes: DataFrame, columns: list[str]) -> DataFrame:
@@ -221,7 +230,8 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     with scratch_tables(spark, "near-duplicates") as store:
         schema = "doc_id long, row_key long, n_shingles long, node long, prefix array<long>, cells array<int>"
         signatures = store(keyed.mapInArrow(_signatures(orders, min_percent), schema), "signatures")
-        members = signatures.where("n_shingles > 0").select("node", F.col("n_shingles").alias("n"), F.explode("prefix").alias("token"))
+        placed_tokens = signatures.where("n_shingles > 0").select("node", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("place", "token"))
+        members = placed_tokens.select("node", "n", (F.col("n") - F.col("place")).alias("reach"), "token")
         shared = members.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("token")
         buckets = store(members.join(broadcast_if_small(cut_lineage(shared)), "token").distinct(), "buckets")
 
@@ -237,16 +247,17 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
             agreeing = store(_agreeing(close, prefixes), f"{name}-agreeing")
             return store(_with_both(agreeing, texts, ["text"]).mapInArrow(_similar(shingle_words, min_percent), "a long, b long"), f"{name}-links")
 
-        rank = F.struct(F.xxhash64("node", F.col("token") % 2).alias("rank"), "node", "n")
+        # a text with few tokens of its own is close to most copies
+        rank = F.struct((F.col("n") - F.col("reach")).alias("place"), F.xxhash64("node").alias("rank"), "node", "n", "reach")
         leaders = buckets.groupBy("token").agg(F.min(rank).alias("leader"))
-        starred = buckets.join(leaders, "token").where("node <> leader.node").where(_fits("n", "leader.n", min_percent))
+        starred = buckets.join(leaders, "token").where("node <> leader.node").where(_fits("", "leader.", min_percent))
         links = links_among(store(starred.select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct(), "starred"), "first")
 
         groups = connected_components(links)
         placed = store(buckets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed")
         main = placed.groupBy("token").agg(F.min(F.struct(F.xxhash64("node", F.col("token") % 2).alias("rank"), "component")).alias("main"))
-        strays = placed.join(main, "token").where("component <> main.component").select("token", F.col("node").alias("s"), F.col("n").alias("s_n"), F.col("component").alias("s_component"))
-        across = strays.join(placed, "token").where("component <> s_component").where(_fits("n", "s_n", min_percent))
+        strays = placed.join(main, "token").where("component <> main.component").select("token", F.col("node").alias("s"), F.col("n").alias("s_n"), F.col("reach").alias("s_reach"), F.col("component").alias("s_component"))
+        across = strays.join(placed, "token").where("component <> s_component").where(_fits("", "s_", min_percent))
         pairs = across.select(F.least("node", "s").alias("a"), F.greatest("node", "s").alias("b")).distinct().join(links, ["a", "b"], "left_anti")
         more = links_among(store(pairs, "pairs"), "more")
         if not more.isEmpty():
