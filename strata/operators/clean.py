@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,14 +51,21 @@ def trim_strings(df: DataFrame) -> DataFrame:
     return df.selectExpr(*exprs)
 
 
-def dedupe(df: DataFrame, ignore: Sequence[str] = ()) -> DataFrame:
+def dedupe(df: DataFrame, ignore: Sequence[str] = (), labels: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Keep one row of each group of rows equal in every column but ``ignore``.
 
     NULLs compare equal. An ignored column takes its greatest value within
-    the group, so the result does not depend on partitioning. Spark plans
-    this as a hash aggregate with a map-side partial step, so repeated rows
+    the group, so the result does not depend on partitioning. Repeated rows
     are merged before they are shuffled.
+
+    Spark sorts all rows to find the greatest string. ``labels`` gives all
+    values of ignored string columns that have few; these are compared by
+    their rank, which keeps the step a hash aggregate.
     """
+    if labels:
+        ranked = {c: F.array(*[F.lit(v) for v in sorted(values)]).cast("array<string>") for c, values in labels.items()}
+        ranks = df.withColumns({c: F.array_position(known, quoted(c)).cast("int") for c, known in ranked.items()})
+        return dedupe(ranks, ignore).withColumns({c: F.element_at(known, quoted(c)) for c, known in ranked.items()})
     ignored = [c for c in df.columns if c in set(ignore)]
     keys = [c for c in df.columns if c not in set(ignore)]
     if not ignored:

@@ -192,10 +192,13 @@ def gold_national_indicators(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def enrichment_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Pupil rows before and after enrichment, which must be equal."""
-    silver = silver_frames(ParquetFolder(spark, sf_dir), ("aluno", "municipio", "estado"))
-    enriched = enrich_students(silver["aluno"], resolve_names(silver["municipio"]), resolve_abbreviations(silver["estado"]))
-    return reconcile(silver["aluno"], enriched)
+    """Pupil rows before and after enrichment, which must be equal.
+
+    The enriched rows are counted as stored: a count of the lazy plan would
+    skip lookups whose columns it does not need.
+    """
+    before = silver_frames(ParquetFolder(spark, sf_dir), ("aluno",))["aluno"]
+    return reconcile(before, _gold_students_stored(spark, sf_dir, "enrichment_reconciliation").read(P.GOLD_STUDENTS))
 
 
 def nonempty_gate(spark: SparkSession, sf_dir: str) -> DataFrame:

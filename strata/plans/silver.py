@@ -66,6 +66,11 @@ def clean(bronze: DataFrame, entity: str) -> DataFrame:
     return trim_strings(df)
 
 
+def assessed_rows(source) -> DataFrame:
+    """Delivered pupil rows that were present and scored, repeats included: enough for distinct counts."""
+    return keep_not_null(keep_equal(bronze_frame(source, "aluno"), P.PRESENCE, 1), [P.SCORE])
+
+
 def silver_frame(source, entity: str) -> DataFrame:
     """Silver rows of ``entity`` straight from its deliveries (nothing written)."""
     return clean(bronze_frame(source, entity), entity)
@@ -98,8 +103,11 @@ def write_silver_table(lake: Lakehouse, entity: str) -> SilverReport:
     seen_dedupe = Observation(f"{target}_dedupe")
     seen_out = Observation(f"{target}_nulls")
 
-    bronze = lowercase_columns(lake.read(source_table)).observe(seen_in, F.count(F.lit(1)).alias("bronze"))
-    deduped = dedupe(bronze, ignore=P.DEDUPE_IGNORED)
+    stored = lowercase_columns(lake.read(source_table))
+    # one label per kind of load, whatever the number of rows
+    labels = [r[0] for r in stored.select(P.ORIGIN).where(F.col(P.ORIGIN).isNotNull()).distinct().collect()]
+    bronze = stored.observe(seen_in, F.count(F.lit(1)).alias("bronze"))
+    deduped = dedupe(bronze, ignore=P.DEDUPE_IGNORED, labels={P.ORIGIN: labels})
     metrics = [F.count(F.lit(1)).alias("dedupe")]
     if entity == "aluno":
         cumulative = None

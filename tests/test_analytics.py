@@ -77,6 +77,14 @@ def test_literacy_model_beats_the_majority_class_on_held_out_pupils(spark, sf001
     assert all(0.0 <= r.probabilidade_alfabetizado <= 1.0 for r in rows)
 
 
+def test_own_label_stays_out_of_a_training_pupils_rates(spark):
+    # pupils made up for the test: one school, one pupil in each of two folds and one held out
+    rows = spark.createDataFrame([(7, 1, 0, False), (7, 0, 1, False), (7, 1, None, True)], f"{P.SCHOOL} long, {P.FLAG} int, _fold int, _holdout boolean")
+    joined = rows.join(analytics._fold_counts(rows, P.SCHOOL), P.SCHOOL)
+    got = joined.select("_fold", analytics._outside_own_fold("_literate"), analytics._outside_own_fold("_rows")).collect()
+    assert {tuple(r) for r in got} == {(0, 0, 1), (1, 1, 1), (None, 1, 2)}
+
+
 def test_students_as_events_round_trip(spark, sf001, students):
     events = ingest.students_as_events(spark, sf001)
     assert events.count() == students.count()

@@ -289,3 +289,12 @@ def test_reopened_lake_sees_evolved_columns(spark, tmp_path):
     first.append(spark.createDataFrame([(2, "x")], "id int, extra string"), "t", evolve=True)
     reopened = Lakehouse(spark, root)
     assert sorted(tuple(r) for r in reopened.read("t").select("id", "extra").collect()) == [(1, None), (2, "x")]
+
+
+def test_dedupe_by_known_labels_needs_no_sort(spark):
+    rows = [(1, "a"), (1, "b"), (1, None), (2, None), (None, "a"), (None, "a")]
+    df = spark.createDataFrame(rows, "id int, label string")
+    merged = dedupe(df, ["label"], {"label": ["b", "a"]})
+    assert sorted(merged.collect(), key=repr) == sorted(dedupe(df, ["label"]).collect(), key=repr)
+    assert "SortAggregate" not in merged._jdf.queryExecution().executedPlan().toString()
+    assert dedupe(df.limit(0), ["label"], {"label": []}).count() == 0
