@@ -20,8 +20,9 @@ token. No link between different groups is lost, and a group of n near copies
 costs about n comparisons.
 
 Defined results: texts without words link with nothing; NULL ids are allowed
-and never name a group that has another id; rows equal in id and text count as
-one document and stay or go together.
+and never name a group that has another id; rows equal in id and text are one
+document, of which one row stays at most. Texts without words and without an id
+all stay.
 """
 
 from __future__ import annotations
@@ -222,14 +223,15 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     Two documents link when their shingle sets have a Jaccard similarity of at
     least ``min_percent`` / 100. Returns doc_id, row_key (``xxhash64(doc_id,
     text)``), n_shingles, component_id (smallest doc_id of the group) and
-    keeper (true for the one document of each group to keep).
+    keeper (true for the one row of each group to keep).
     """
     spark = documents.sparkSession
     keyed = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.expr(ROW_KEY).alias("row_key"), "text")
     orders = TokenOrders.of(documents, shingle_words)
     with scratch_tables(spark, "near-duplicates") as store:
         schema = "doc_id long, row_key long, n_shingles long, node long, prefix array<long>, cells array<int>"
-        signatures = store(keyed.mapInArrow(_signatures(orders, min_percent), schema), "signatures")
+        # the stored number tells rows apart that are equal in id and text
+        signatures = store(keyed.mapInArrow(_signatures(orders, min_percent), schema).withColumn("row", F.monotonically_increasing_id()), "signatures")
         placed_tokens = signatures.where("n_shingles > 0").select("node", F.col("n_shingles").alias("n"), F.posexplode("prefix").alias("place", "token"))
         members = placed_tokens.select("node", "n", (F.col("n") - F.col("place")).alias("reach"), "token")
         shared = members.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("token")
@@ -263,16 +265,16 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
         if not more.isEmpty():
             groups = connected_components(links.union(more))
 
-        # texts without words are groups of their own
-        group = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node"))
-        grouped = signatures.drop("prefix", "cells").join(groups, "node", "left").select("doc_id", "row_key", "n_shingles", group.alias("group"))
-        first = grouped.where("group IS NOT NULL").groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first"))
+        # texts without words are groups of their own, with their repeated rows
+        group = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).when(F.col("doc_id").isNotNull(), F.col("row_key"))
+        grouped = signatures.drop("prefix", "cells").join(groups, "node", "left").select("doc_id", "row_key", "row", "n_shingles", group.alias("group"))
+        first = grouped.where("group IS NOT NULL").groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key", "row")).alias("first"))
         result = grouped.join(first, "group", "left").select(
             "doc_id",
             "row_key",
             "n_shingles",
             F.when(F.col("group").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"),
-            F.coalesce(F.col("row_key") == F.col("first.row_key"), F.lit(True)).alias("keeper"),
+            F.coalesce(F.col("row") == F.col("first.row"), F.lit(True)).alias("keeper"),
         )
         return cut_lineage(result)
 
@@ -280,5 +282,11 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
 def keep_one_of_each_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
     """``documents`` without the rows that repeat another row of their group."""
     groups = near_duplicate_groups(documents, shingle_words, min_percent)
-    surplus = broadcast_if_small(groups.where("NOT keeper").select(F.col("row_key").alias("__row_key")).distinct())
-    return documents.join(surplus, F.expr(ROW_KEY) == F.col("__row_key"), "left_anti")
+    keys = groups.groupBy(F.col("row_key").alias("__row_key")).agg(F.bool_or("keeper").alias("once"), F.bool_and("keeper").alias("all"))
+    surplus = cut_lineage(keys.where("NOT all").select("__row_key", "once"))
+    same = F.expr(ROW_KEY) == F.col("__row_key")
+    kept = documents.join(broadcast_if_small(surplus.select("__row_key")), same, "left_anti")
+    repeated = surplus.where("once").select("__row_key")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(documents.join(broadcast_if_small(repeated), same).dropDuplicates(["__row_key"]).select(documents.columns))

@@ -38,6 +38,15 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert near_duplicates.keep_one_of_each_group(docs.limit(0)).count() == 0
 
 
+def test_one_row_stays_of_rows_equal_in_id_and_text(spark):
+    text, other = (" ".join(f"{w}{i}" for i in range(30)) for w in "vw")
+    rows = [(1, text)] * 3 + [(2, text)] * 2 + [(None, other)] * 4 + [(5, "")] * 2 + [(6, "alone")]
+    docs = spark.createDataFrame(rows, TEXTS).repartition(4)
+    kept = near_duplicates.keep_one_of_each_group(docs).collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted([(1, text), (None, other), (5, ""), (6, "alone")], key=repr)
+    assert sum(r.keeper for r in near_duplicates.near_duplicate_groups(docs).collect()) == 4
+
+
 def test_repeated_lines_equal_plain_search(spark):
     rng = random.Random(1)
     pool = [" ".join(rng.choice("abcdefgh") * rng.randint(1, 3) for _ in range(rng.choice([0, 3, 10, 20, 60]))) for _ in range(14)]
