@@ -1,15 +1,13 @@
-"""Search for benchmark items inside documents, with SimHash fingerprints of item-sized windows.
+"""Search for benchmark items inside documents, by the word shingles that item-sized windows share with them.
 
 1. A window can only be similar to an item if it holds enough of the item's
    word shingles in line. Shingles that documents share with items therefore
    place the windows: each is as long as the item and starts where the item
-   would start.
-2. Windows and items get a 64-bit SimHash of their words. The fingerprint is
-   cut into four blocks; two fingerprints that differ in at most ``RADIUS`` bits
-   differ in at most ``RADIUS // 4`` bits of some block, so looking up every such
-   variant of the items' blocks finds all pairs within the radius.
-3. The pairs found are verified by the exact similarity of their shingles,
-   each weighted by how often it occurs.
+   would start, or as many words beside it as inserted or missing words can
+   shift it.
+2. Every window is compared with all items of its length that share a shingle
+   with it, by the exact similarity of their shingles, each weighted by how
+   often it occurs.
 
 All steps are DataFrame operations. Defined results: NULL texts and NULL items
 match nothing; items shorter than a shingle are not searched for; rows equal in
@@ -18,9 +16,7 @@ id and text are reported once; a NULL doc_id is reported as NULL.
 
 from __future__ import annotations
 
-from itertools import combinations
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.operators.enrich import broadcast_if_small
@@ -28,9 +24,7 @@ from strata.session import cut_lineage, scratch_tables
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-RADIUS = 15
 
-_BLOCKS, _BLOCK_BITS = 4, 16
 ROW_KEY = "xxhash64(doc_id, text)"
 
 
@@ -45,25 +39,8 @@ def _shingles(words: str) -> str:
     return f"transform(if({last} > 0, sequence(1, {last}), array()), i -> xxhash64(slice({words}, i, {SHINGLE_WORDS})))"
 
 
-def _simhash(words: str) -> str:
-    """SQL of the 64-bit fingerprint: each bit has the majority of the words' hashes."""
-    ones = "aggregate(hashes, 0, (n, h) -> n + CAST(shiftrightunsigned(h, b) & 1L AS int))"
-    bits = f"aggregate(sequence(0, 63), 0L, (f, b) -> f | if(2 * {ones} > size(hashes), shiftleft(1L, b), 0L))"
-    return f"transform(array(transform({words}, w -> xxhash64(w))), hashes -> {bits})[0]"
-
-
-def _block(number: str) -> str:
-    return f"CAST(shiftrightunsigned(simhash, {_BLOCK_BITS} * {number}) & {2**_BLOCK_BITS - 1}L AS int)"
-
-
-def _variants() -> Column:
-    """All bit patterns that a block may differ by."""
-    flips = [sum(1 << b for b in bits) for n in range(RADIUS // _BLOCKS + 1) for bits in combinations(range(_BLOCK_BITS), n)]
-    return F.expr(f"explode(array({', '.join(map(str, flips))}))")
-
-
 def _window_table(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """The windows of each document worth a fingerprint: row_key, and an array of (start, n)."""
+    """The windows of each document worth a comparison: row_key, and an array of (start, n)."""
     anchors = items.select("n", F.posexplode("shingles").alias("offset", "shingle")).distinct()
     places = documents.selectExpr(f"{ROW_KEY} AS row_key", f"{_words('text')} AS words").selectExpr("row_key", "size(words) AS size", f"posexplode({_shingles('words')}) AS (place, shingle)")
     # of n - 4 shingles a similar window lacks at most a ninth, and each lost one starts a new line-up at most
@@ -74,6 +51,7 @@ def _window_table(documents: DataFrame, items: DataFrame) -> DataFrame:
         .groupBy("row_key", "size", "n", (F.col("place") - F.col("offset")).alias("start"))
         .agg(F.count("*").alias("hits"))
         .where(f"hits >= ({total} - {lost}) / ({lost} + 1)")
+        .withColumn("start", F.expr(f"explode(sequence(start - CAST({lost} AS int), start + CAST({lost} AS int)))"))
         .groupBy("row_key")
         .agg(F.collect_set(F.expr("struct(greatest(0, least(start, size - n)) AS start, n)")).alias("windows"))
     )
@@ -92,7 +70,7 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
             benchmark.where("text IS NOT NULL")
             .selectExpr("item_id", f"{_words('text')} AS words")
             .where(F.size("words") >= SHINGLE_WORDS)
-            .selectExpr("item_id", "size(words) AS n", f"{_shingles('words')} AS shingles", f"{_simhash('words')} AS simhash"),
+            .selectExpr("item_id", "size(words) AS n", f"{_shingles('words')} AS shingles"),
             "items",
         )
         texts = documents.where("text IS NOT NULL").select(F.col("doc_id"), "text")
@@ -102,28 +80,15 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
             .select("doc_id", F.col("k").alias("row_key"), F.expr(_words("text")).alias("words"), F.explode("windows").alias("w"))
             .selectExpr("doc_id", "row_key", "w.start", "w.n", "slice(words, w.start + 1, w.n) AS words")
             .dropDuplicates(["row_key", "start", "n"])
-            .selectExpr("doc_id", "row_key", "start", "n", f"{_shingles('words')} AS shingles", f"{_simhash('words')} AS simhash"),
+            .selectExpr("doc_id", "row_key", "start", "n", f"{_shingles('words')} AS shingles"),
             "windows",
         )
-        numbers = F.expr(f"explode(sequence(0, {_BLOCKS - 1}))").alias("block")
-        item_blocks = (
-            items.select("item_id", "n", "simhash", numbers)
-            .select("item_id", "n", "simhash", "block", _variants().alias("flips"))
-            .selectExpr("item_id", "n", "block", f"{_block('block')} ^ flips AS value", "simhash AS item_simhash")
-        )
-        window_blocks = windows.select("doc_id", "row_key", "start", "n", "simhash", numbers).withColumn("value", F.expr(_block("block")))
-        candidates = (
-            window_blocks.join(item_blocks, ["n", "block", "value"])
-            .where(F.expr(f"bit_count(simhash ^ item_simhash) <= {RADIUS}"))
-            .select("row_key", "start", "n", "item_id")
-            .distinct()
-        )
-        pair = ["doc_id", "row_key", "start", "n", "item_id"]
-        held = candidates.join(windows, ["row_key", "start", "n"]).select(*pair, F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")).groupBy(*pair, "size", "shingle").agg(F.count("*").alias("times"))
-        wanted = items.select("item_id", F.size("shingles").alias("item_size"), F.explode("shingles").alias("shingle")).groupBy("item_id", "item_size", "shingle").agg(F.count("*").alias("item_times"))
+        window = ["doc_id", "row_key", "start", "n", "size", "shingle"]
+        held = windows.withColumns({"size": F.size("shingles"), "shingle": F.explode("shingles")}).groupBy(*window).agg(F.count("*").alias("times"))
+        wanted = items.select("item_id", "n", F.size("shingles").alias("item_size"), F.explode("shingles").alias("shingle")).groupBy("item_id", "n", "item_size", "shingle").agg(F.count("*").alias("item_times"))
         found = (
-            held.join(wanted, ["item_id", "shingle"])
-            .groupBy(*pair, "size", "item_size")
+            held.join(broadcast_if_small(wanted), ["n", "shingle"])
+            .groupBy("doc_id", "row_key", "start", "item_id", "size", "item_size")
             .agg(F.sum(F.least("times", "item_times")).alias("shared"))
             .withColumn("similarity", F.expr("shared / (size + item_size - shared)"))
             .where(F.col("similarity") >= MIN_SIMILARITY)

@@ -82,3 +82,13 @@ def test_benchmark_items_equal_plain_search(spark, workdir):
     assert found == brute.item_matches(docs, items, 0.8)
     clean = {r.doc_id for r in decontamination.remove_contaminated(*stored).select(F.col("doc_id")).collect()}
     assert clean == {i for i, _ in docs} - {i for i, _ in found}
+
+
+def test_barely_similar_windows_hold_their_items(spark):
+    two = "red blue red red blue blue red blue red blue blue red red".split()
+    long = [f"w{i}" for i in range(64)]
+    items = [(1, " ".join(two)), (2, " ".join(long))]
+    # one word replaced at the end; one replaced at either end and two inserted
+    docs = [(1, " ".join([*two[:-1], "blue"])), (2, " ".join(["x", *long[1:30], "y", "z", *long[30:-1], "x"])), (3, "red blue " * 9)]
+    found = decontamination.find_benchmark_items(spark.createDataFrame(docs, TEXTS), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == brute.item_matches(docs, items, 0.8) == {(1, 1), (2, 2)}
