@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontamination, language_id, line_dedup, near_duplicates, ngram_model, packing, quality_rules, sharding, toxicity, url_filter
+from strata.llm import decontamination, filter_audit, language_id, line_dedup, near_duplicates, ngram_model, packing, quality_rules, sharding, token_alignment, token_counts, toxicity, url_filter
 from strata.llm.url_filter import Rule
 
 TOXIC_CUT = 0.3
@@ -99,3 +101,21 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = ngram_model.train(documents.where(_fold_of(10) != 0))
     scores = ngram_model.score(documents, model)
     return scores.select("doc_id", (_fold_of(10) == 0).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a sentencepiece vocabulary line up in every document."""
+    files = os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokens(_table(spark, folder, "documents"), f"{files}/byte_bpe_50k.json", f"{files}/piece_bpe_32k.model")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove from every source in each of their 120 orders."""
+    cells = filter_audit.failed_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"), "source")
+    return filter_audit.audit_orders(cells, "ABCDE")
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a sequence of 2,048 tokens."""
+    counted = token_counts.count_tokens(_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > packing.SEQUENCE_TOKENS)
