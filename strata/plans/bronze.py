@@ -42,7 +42,28 @@ def build_bronze(
     """Write ``bronze_<entity>`` for each entity and return ``(tabela, n_linhas)`` per table."""
     deliveries = resolve_all(source, entities, periods)
     frames = {e: consolidate(deliveries[e], origin) for e in entities}
-    names = run_together(lambda e=e: lake.overwrite(frames[e], P.BRONZE_TABLES[e]) for e in entities)
+    names = run_together(lambda e=e: lake.overwrite(frames[e], P.BRONZE_TABLES[e], [P.PERIOD]) for e in entities)
+    return lake.row_counts(names)
+
+
+def update_bronze(
+    lake: Lakehouse,
+    source,
+    periods: Sequence[int],
+    entities: Sequence[str] = P.ENTITIES,
+    origin: str = P.BATCH_ORIGIN,
+) -> DataFrame:
+    """Load ``periods`` into the stored bronze tables; ``(tabela, n_linhas)`` per table.
+
+    A period that was loaded before is replaced; stored rows of other periods
+    keep their files and load time. All deliveries are found and checked
+    against the stored columns before the first write.
+    """
+    deliveries = resolve_all(source, entities, periods)
+    frames = {e: consolidate(deliveries[e], origin) for e in entities}
+    for e in entities:
+        lake.schema_with(frames[e], P.BRONZE_TABLES[e])
+    names = run_together(lambda e=e: lake.replace_parts(frames[e], P.BRONZE_TABLES[e], [P.PERIOD]) for e in entities)
     return lake.row_counts(names)
 
 

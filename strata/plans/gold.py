@@ -66,6 +66,12 @@ def enrich_students(students: DataFrame, names: DataFrame, abbreviations: DataFr
     return project(out, P.GOLD_STUDENT_COLUMNS)
 
 
+def coded_students(source) -> DataFrame:
+    """The gold pupil rows without names and labels: silver rows whose missing codes are 0 (nothing written)."""
+    students = project(silver_frames(source, ["aluno"])["aluno"], P.STUDENT_COLUMNS)
+    return fill_codes(students, [P.MUNICIPALITY, P.STATE, P.ADMINISTRATION], 0)
+
+
 def gold_student_frame(source) -> DataFrame:
     """Gold pupil rows straight from the deliveries, as one lazy plan (nothing written)."""
     silver = silver_frames(source, ("aluno", "municipio", "estado"))

@@ -132,3 +132,10 @@ GOLD_NATIONAL = "gold_indicador_brasil"
 GOLD_TABLES = (GOLD_STUDENTS, GOLD_MUNICIPAL, GOLD_STATE, GOLD_NATIONAL)
 EVENT_SOURCE = "eventos_streaming_origem"
 EVENT_SINK = "bronze_streaming"
+SILVER_EVENTS = "silver_eventos"
+GOLD_EVENTS = "gold_indicador_eventos"
+
+# Layout of the event tables: month of the event and number of the micro-batch that brought it.
+EVENT_MONTH = "mes_evento"
+BATCH = "lote"
+EVENT_KEYS = (YEAR, STATE, MUNICIPALITY, ADMINISTRATION)

@@ -20,6 +20,11 @@ class SourceMissing(LookupError):
     """A delivery the job needs does not exist."""
 
 
+def _text(value: str) -> str:
+    """``value`` as an SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def delivery_name(entity: str, period: int) -> str:
     """Source table name of ``entity`` for ``period`` (a four-digit year)."""
     return f"df_{entity}_{period % 100:02d}"
@@ -45,6 +50,12 @@ class ParquetFolder:
                 raise
             raise SourceMissing(f"source table {name!r} not found at {self.path(name)}") from exc
 
+    def stream(self, name: str, max_files_per_trigger: int) -> DataFrame:
+        """The append-only table ``name`` as a stream, whether it is one file or a folder of files."""
+        schema = self.table(name).schema
+        reader = self.spark.readStream.format("parquet").schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+        return reader.load(f"{self.folder}/{{{name}.parquet}}")
+
 
 class CatalogTables:
     """Source tables registered in the session catalog, optionally under a namespace."""
@@ -59,6 +70,22 @@ class CatalogTables:
             raise SourceMissing(f"source table {full!r} not found")
         return self.spark.table(full)
 
+    def stream(self, name: str, max_files_per_trigger: int) -> DataFrame:
+        """The append-only table ``name`` as a stream."""
+        self.table(name)
+        full = f"{self.namespace}.{name}" if self.namespace else name
+        return self.spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger).table(full)
+
+    def register(self, folder: str, names: Iterable[str]) -> CatalogTables:
+        """Make the Parquet tables of ``folder`` known to the catalog under their names; their files stay where they are."""
+        if self.namespace:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.namespace}")
+        for name in names:
+            full = f"{self.namespace}.{name}" if self.namespace else name
+            path = ParquetFolder(self.spark, folder).path(name)
+            self.spark.sql(f"CREATE TABLE {full} USING parquet OPTIONS (path {_text(path)})")
+        return self
+
 
 @dataclass(frozen=True)
 class Delivery:

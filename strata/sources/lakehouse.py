@@ -8,6 +8,8 @@ The default format is Parquet; any file format Spark writes can be used.
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.session import new_run_dir, stable_root
-from strata.sources.schema import SchemaConflict, conform, ident, widen
+from strata.sources.schema import SchemaConflict, conform, ident, unify, widen
 
 
 class Lakehouse:
@@ -33,6 +35,7 @@ class Lakehouse:
         self.fmt = fmt
         self._schemas: dict[str, T.StructType] = {}
         self._evolved: set[str] = set()
+        self._in_parts: set[str] = set()
 
     @classmethod
     def for_run(cls, spark: SparkSession, label: str, fmt: str = "parquet") -> "Lakehouse":
@@ -51,8 +54,23 @@ class Lakehouse:
         except AnalysisException:
             return False
 
+    def _schema_of_parts(self, name: str) -> T.StructType | None:
+        """The schema stored beside a table whose parts are replaced one by one; None for other tables."""
+        if name in self._schemas:
+            return self._schemas[name] if name in self._in_parts else None
+        try:
+            stored = self.spark.read.text(f"{self.path(name)}/_schema").first()
+        except AnalysisException:
+            return None
+        self._in_parts.add(name)
+        self._schemas[name] = T.StructType.fromJson(json.loads(stored[0]))
+        return self._schemas[name]
+
     def _load(self, name: str) -> DataFrame:
         reader = self.spark.read.format(self.fmt)
+        if schema := self._schema_of_parts(name):
+            # parts of different age may differ in their columns and number widths
+            return reader.schema(schema).load(self.path(name))
         # A table this object did not write, or one that gained columns, may hold files with
         # different column sets; merging their schemas keeps every column visible.
         if name in self._evolved or name not in self._schemas:
@@ -94,6 +112,32 @@ class Lakehouse:
         self._save(writer, name)
         self._schemas[name] = df.schema
         self._evolved.discard(name)
+        self._in_parts.discard(name)
+        return name
+
+    def schema_with(self, df: DataFrame, name: str) -> T.StructType:
+        """The columns of table ``name`` and of ``df`` together; fails on types that don't fit."""
+        if not self.exists(name):
+            return df.schema
+        stored = self.read(name).schema
+        # columns that come with ``df`` keep their place there
+        return unify([stored, df.schema] if set(df.columns) <= set(stored.names) else [df.schema, stored])
+
+    def replace_parts(self, df: DataFrame, name: str, by: Sequence[str]) -> str:
+        """Replace the parts of ``name`` that ``df`` has values of ``by`` for; all other parts stay.
+
+        The table is laid out by ``by`` and created on first use. Repeating a
+        call changes nothing. New columns are added and numbers widened; stored
+        rows of other parts are not rewritten for it.
+        """
+        schema = self.schema_with(df, name)
+        writer = conform(df, schema).write.format(self.fmt).mode("overwrite").partitionBy(*by)
+        writer.option("partitionOverwriteMode", "dynamic").save(self.path(name))
+        if name not in self._in_parts or self._schemas[name] != schema:
+            note = self.spark.createDataFrame([(schema.json(),)], "value string").coalesce(1)
+            note.write.mode("overwrite").text(f"{self.path(name)}/_schema")
+            self._schemas[name] = schema
+            self._in_parts.add(name)
         return name
 
     def append(self, df: DataFrame, name: str, evolve: bool = False) -> str:
@@ -175,6 +219,26 @@ class CatalogLakehouse(Lakehouse):
     def _save(self, writer, name: str) -> None:
         writer.saveAsTable(self.table_name(name))
 
+    def replace_parts(self, df: DataFrame, name: str, by: Sequence[str]) -> str:
+        """As for folders; a change of the schema rewrites the table, since the catalog can't widen its types."""
+        if not self.exists(name):
+            return self.overwrite(df, name, by)
+        schema, stored = self.schema_with(df, name), self.spark.table(self.table_name(name)).schema
+        if {f.name: f.dataType for f in schema} == {f.name: f.dataType for f in stored}:
+            location = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table_name(name)}").where("col_name = 'Location'").first()["data_type"]
+            writer = conform(df, stored).write.format(self.fmt).mode("overwrite").partitionBy(*by)
+            writer.option("partitionOverwriteMode", "dynamic").save(location)
+            self.spark.sql(f"ALTER TABLE {self.table_name(name)} RECOVER PARTITIONS")
+            self.spark.catalog.refreshTable(self.table_name(name))
+            return name
+        parts = df.select(*by).distinct()
+        kept = conform(self.read(name).join(parts, list(by), "left_anti"), schema)
+        staged = f"{name}__{uuid.uuid4().hex[:8]}"
+        self.overwrite(kept.unionByName(conform(df, schema)), staged, by)
+        self.overwrite(self.read(staged), name, by)
+        self.spark.sql(f"DROP TABLE {self.table_name(staged)}")
+        return name
+
     def _add_columns(self, name: str, fields: Sequence[T.StructField]) -> None:
         cols = ", ".join(f"{ident(f.name)} {f.dataType.simpleString()}" for f in fields)
         self.spark.sql(f"ALTER TABLE {self.table_name(name)} ADD COLUMNS ({cols})")

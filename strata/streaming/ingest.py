@@ -20,7 +20,7 @@ from strata import preset as P
 from strata.operators.ingest import stamp
 from strata.operators.rank import latest
 from strata.plans.gold import gold_student_frame
-from strata.sources.deliveries import ParquetFolder
+from strata.sources.deliveries import CatalogTables, ParquetFolder
 from strata.sources.lakehouse import CatalogLakehouse, Lakehouse
 from strata.streaming.events import EVENT_COLUMNS, to_events
 
@@ -33,27 +33,14 @@ _PROGRESS_CONF = "spark.sql.streaming.numRecentProgressUpdates"
 _PROGRESS_KEPT = 1_000_000
 
 
-def table_pattern(path: str) -> str:
-    """A path pattern for the table at ``path``, whether it is one file or a folder of part files."""
-    folder, _, name = path.rpartition("/")
-    return f"{folder}/{{{name}}}"
-
-
 def read_stream(
     spark: SparkSession,
     folder: str,
-    file_glob: str | None = None,
     schema: str = P.EVENT_SCHEMA_DDL,
     max_files_per_trigger: int = MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
-    """The event files under ``folder`` as a streaming DataFrame with a fixed schema.
-
-    ``file_glob`` restricts the stream to matching file names, which lets a
-    single table file inside a shared folder act as the source.
-    """
+    """The event files under ``folder`` as a streaming DataFrame with a fixed schema."""
     reader = spark.readStream.format("parquet").schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     return reader.load(folder)
 
 
@@ -111,17 +98,24 @@ def ingest_stream(
 
 
 class EventIngest:
-    """The event ingest of one lakehouse: source folder, sink table and checkpoint."""
+    """The event ingest of one lakehouse: source, sink table and checkpoint.
 
-    def __init__(self, lake: Lakehouse, source_folder: str, file_glob: str | None = None):
+    ``source`` is a folder of event files, or deliveries (``ParquetFolder``,
+    ``CatalogTables``) that hold the event table under its name.
+    """
+
+    def __init__(self, lake: Lakehouse, source: str | ParquetFolder | CatalogTables):
         self.lake = lake
-        self.source_folder = source_folder
-        self.file_glob = file_glob
+        self.source = source
         self.checkpoint = f"{lake.root}/_checkpoints/{P.STREAM_QUERY_NAME}"
 
     def run(self) -> IngestRun:
         """Ingest every source file not yet processed under this checkpoint, then stop."""
-        stream = stamp_stream(read_stream(self.lake.spark, self.source_folder, self.file_glob))
+        if isinstance(self.source, str):
+            events = read_stream(self.lake.spark, self.source)
+        else:
+            events = self.source.stream(P.EVENT_SOURCE, MAX_FILES_PER_TRIGGER)
+        stream = stamp_stream(events.select(*EVENT_COLUMNS))
         if isinstance(self.lake, CatalogLakehouse):
             return ingest_stream(stream, None, self.checkpoint, table=self.lake.table_name(P.EVENT_SINK))
         return ingest_stream(stream, self.lake.path(P.EVENT_SINK), self.checkpoint)
@@ -132,10 +126,16 @@ class EventIngest:
             return self.lake.read(P.EVENT_SINK)
         return self.lake.spark.read.parquet(self.lake.path(P.EVENT_SINK))
 
+    def follow(self) -> DataFrame:
+        """The sink's rows as a stream, for the tables that build on it."""
+        if isinstance(self.lake, CatalogLakehouse):
+            return CatalogTables(self.lake.spark, self.lake.namespace).stream(P.EVENT_SINK, MAX_FILES_PER_TRIGGER)
+        return read_stream(self.lake.spark, self.lake.path(P.EVENT_SINK))
+
 
 def _ingested(spark: SparkSession, sf_dir: str, label: str) -> EventIngest:
     lake = Lakehouse.for_run(spark, label)
-    ingest = EventIngest(lake, table_pattern(f"{sf_dir.rstrip('/')}/{P.EVENT_SOURCE}.parquet"))
+    ingest = EventIngest(lake, ParquetFolder(spark, sf_dir))
     ingest.run()
     return ingest
 
