@@ -14,12 +14,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata import preset as P
 from strata.functions.labels import decode
 from strata.functions.numeric import round2
 from strata.operators.indicators import PARTS, finish, rollup, with_year_over_year
+from strata.operators.ingest import union_periods
 from strata.operators.rank import competition_rank, top_n, top_n_per_group
+from strata.plans.batch import run_batch
 from strata.plans.gold import (
     GOLD_STUDENTS_SQL,
     MEASURES_SQL,
@@ -31,8 +34,10 @@ from strata.plans.gold import (
     student_parts,
     year_over_year_sql,
 )
-from strata.sources.deliveries import ParquetFolder
+from strata.session import cut_lineage
+from strata.sources.deliveries import ParquetFolder, SourceMissing
 from strata.sources.lakehouse import Lakehouse
+from strata.sources.schema import conform
 
 
 def _for_year(parts: DataFrame, year: int | None) -> DataFrame:
@@ -136,6 +141,48 @@ def rate_dispersion(parts: DataFrame) -> DataFrame:
     )
 
 
+def detail(indicators: DataFrame, year: int = 2025, state: int | None = None) -> DataFrame:
+    """The municipal indicator rows of one year (optionally one state); a table laid out by year is pruned to it."""
+    rows = indicators.filter(F.col(P.YEAR) == F.lit(year))
+    return rows if state is None else rows.filter(F.col(P.STATE) == F.lit(state))
+
+
+# Panel name to its figures, from the measure parts of the stored pupil rows.
+PANELS = {
+    "kpi_total_students": lambda parts: kpis(parts).select("total_alunos"),
+    "kpi_literacy_rate": lambda parts: kpis(parts).select("percentual_alfabetizados"),
+    "kpi_mean_score": lambda parts: kpis(parts).select("media_proficiencia_lp"),
+    "kpi_municipality_count": lambda parts: kpis(parts).select("n_municipios"),
+    "rate_by_state": lambda parts: breakdown(parts, [P.STATE, P.STATE_NAME], ["total_alunos", "percentual_alfabetizados"]),
+    "score_by_state": lambda parts: breakdown(parts, [P.STATE, P.STATE_NAME], ["total_alunos", "media_proficiencia_lp"]),
+    "top_municipalities": lambda parts: municipality_ranking(parts, 10, ascending=False),
+    "bottom_municipalities": lambda parts: municipality_ranking(parts, 10, ascending=True),
+    "rate_by_administration": lambda parts: breakdown(with_administration_label(parts), [P.ADMINISTRATION_LABEL], ["total_alunos", "percentual_alfabetizados"]),
+}
+PANEL_SCHEMA = (
+    "painel string, nu_ano_avaliacao int, posicao int, co_uf int, sg_uf string, co_municipio bigint, no_municipio string, "
+    "tp_dependencia int, tp_dependencia_desc string, n_municipios bigint, total_alunos bigint, media_proficiencia_lp double, "
+    "percentual_alfabetizados double, percentual_nao_alfabetizados double, total_alunos_ano_anterior bigint, "
+    "media_proficiencia_lp_ano_anterior double, percentual_alfabetizados_ano_anterior double, "
+    "percentual_nao_alfabetizados_ano_anterior double, dif_media_proficiencia_lp_yoy double, "
+    "dif_percentual_alfabetizados_pp_yoy double, dif_percentual_nao_alfabetizados_pp_yoy double, var_percentual_total_alunos_yoy double"
+)
+
+
+def refresh(lake: Lakehouse) -> DataFrame:
+    """All rows of the ten dashboard panels, from the gold tables that ``lake`` holds.
+
+    ``painel`` names the panel; columns that a panel lacks are NULL. The stored
+    pupil rows are read once. Fails if a gold table is missing.
+    """
+    if missing := [t for t in P.GOLD_TABLES if not lake.exists(t)]:
+        raise SourceMissing(f"the lake has no table {', '.join(missing)}; run the batch layers first")
+    parts = cut_lineage(student_parts(lake.read(P.GOLD_STUDENTS)))
+    panels = {name: panel(parts) for name, panel in PANELS.items()} | {"municipality_detail": detail(lake.read(P.GOLD_MUNICIPAL))}
+    schema = T.StructType.fromDDL(PANEL_SCHEMA)
+    return union_periods([conform(df.withColumn("painel", F.lit(name)), schema) for name, df in panels.items()])
+
+
 def _parts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return student_parts(gold_student_frame(ParquetFolder(spark, sf_dir)))
 
@@ -145,22 +192,22 @@ def _parts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def kpi_total_students(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Headline: assessed pupil rows, all years."""
-    return kpis(_parts(spark, sf_dir)).select("total_alunos")
+    return PANELS["kpi_total_students"](_parts(spark, sf_dir))
 
 
 def kpi_literacy_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Headline: percentage of assessed pupils flagged literate, all years."""
-    return kpis(_parts(spark, sf_dir)).select("percentual_alfabetizados")
+    return PANELS["kpi_literacy_rate"](_parts(spark, sf_dir))
 
 
 def kpi_mean_score(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Headline: mean reading score, all years."""
-    return kpis(_parts(spark, sf_dir)).select("media_proficiencia_lp")
+    return PANELS["kpi_mean_score"](_parts(spark, sf_dir))
 
 
 def kpi_municipality_count(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Headline: distinct municipalities assessed, all years."""
-    return kpis(_parts(spark, sf_dir)).select("n_municipios")
+    return PANELS["kpi_municipality_count"](_parts(spark, sf_dir))
 
 
 def dashboard_kpis_by_year(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -170,28 +217,27 @@ def dashboard_kpis_by_year(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def rate_by_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Panel: pupils and literacy rate per state, all years."""
-    return breakdown(_parts(spark, sf_dir), [P.STATE, P.STATE_NAME], ["total_alunos", "percentual_alfabetizados"])
+    return PANELS["rate_by_state"](_parts(spark, sf_dir))
 
 
 def score_by_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Panel: pupils and mean score per state, all years."""
-    return breakdown(_parts(spark, sf_dir), [P.STATE, P.STATE_NAME], ["total_alunos", "media_proficiencia_lp"])
+    return PANELS["score_by_state"](_parts(spark, sf_dir))
 
 
 def rate_by_administration(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Panel: pupils and literacy rate per administration label, all years."""
-    parts = with_administration_label(_parts(spark, sf_dir))
-    return breakdown(parts, [P.ADMINISTRATION_LABEL], ["total_alunos", "percentual_alfabetizados"])
+    return PANELS["rate_by_administration"](_parts(spark, sf_dir))
 
 
 def top_municipalities(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Panel: the ten municipalities with the highest literacy rate."""
-    return municipality_ranking(_parts(spark, sf_dir), 10, ascending=False)
+    return PANELS["top_municipalities"](_parts(spark, sf_dir))
 
 
 def bottom_municipalities(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Panel: the ten municipalities with the lowest literacy rate."""
-    return municipality_ranking(_parts(spark, sf_dir), 10, ascending=True)
+    return PANELS["bottom_municipalities"](_parts(spark, sf_dir))
 
 
 def municipality_detail(spark: SparkSession, sf_dir: str, year: int = 2025, state: int | None = None) -> DataFrame:
@@ -202,10 +248,14 @@ def municipality_detail(spark: SparkSession, sf_dir: str, year: int = 2025, stat
     """
     lake = Lakehouse.for_run(spark, "municipality_detail")
     lake.overwrite(municipal_indicators(_parts(spark, sf_dir)), P.GOLD_MUNICIPAL, partition_by=[P.YEAR])
-    rows = lake.read(P.GOLD_MUNICIPAL).filter(F.col(P.YEAR) == F.lit(year))
-    if state is not None:
-        rows = rows.filter(F.col(P.STATE) == F.lit(state))
-    return rows
+    return detail(lake.read(P.GOLD_MUNICIPAL), year, state)
+
+
+def dashboard_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All ten panels of one stored batch run."""
+    lake = Lakehouse.for_run(spark, "dashboard_refresh")
+    run_batch(lake, ParquetFolder(spark, sf_dir), ["aluno", "municipio", "estado"])
+    return refresh(lake)
 
 
 def administration_indicators_yoy(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -371,3 +421,21 @@ FROM ({_MUNICIPAL_RATES_SQL})
 WHERE co_uf <> 0 AND co_municipio <> 0 AND percentual_alfabetizados IS NOT NULL
 GROUP BY nu_ano_avaliacao, co_uf, sg_uf
 """
+
+DASHBOARD_REFRESH_SQL = " UNION ALL BY NAME ".join(
+    [
+        f"SELECT '{name}' AS painel, * FROM ({sql})"
+        for name, sql in {
+            "kpi_total_students": KPI_TOTAL_STUDENTS_SQL,
+            "kpi_literacy_rate": KPI_LITERACY_RATE_SQL,
+            "kpi_mean_score": KPI_MEAN_SCORE_SQL,
+            "kpi_municipality_count": KPI_MUNICIPALITY_COUNT_SQL,
+            "rate_by_state": RATE_BY_STATE_SQL,
+            "score_by_state": SCORE_BY_STATE_SQL,
+            "top_municipalities": TOP_MUNICIPALITIES_SQL,
+            "bottom_municipalities": BOTTOM_MUNICIPALITIES_SQL,
+            "rate_by_administration": RATE_BY_ADMINISTRATION_SQL,
+            "municipality_detail": MUNICIPALITY_DETAIL_SQL,
+        }.items()
+    ]
+)

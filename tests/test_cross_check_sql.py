@@ -9,9 +9,9 @@ import os
 
 import pytest
 
-from helpers import assert_same, duck
-from strata.plans import analytics, batch, bronze, dashboard, gold, silver
-from strata.streaming import events, ingest
+from helpers import assert_same, duck, rows_of, sql_rows
+from strata.plans import analytics, batch, bronze, dashboard, gold, pupils, silver, territories
+from strata.streaming import events, ingest, layers
 
 LOAD_TIME = ("dt_ingestao",)
 
@@ -72,6 +72,11 @@ CASES = [
     (ingest.latest_events, ingest.LATEST_EVENTS_SQL, ()),
     (ingest.event_sink_total, ingest.EVENT_SINK_TOTAL_SQL, ()),
     (analytics.weighted_state_indicators, analytics.WEIGHTED_STATE_INDICATORS_SQL, ()),
+    (dashboard.dashboard_refresh, dashboard.DASHBOARD_REFRESH_SQL, ()),
+    (pupils.territory_recovery, pupils.TERRITORY_RECOVERY_SQL, ()),
+    (pupils.pupil_quarantine, pupils.PUPIL_QUARANTINE_SQL, ()),
+    (layers.event_layers, layers.EVENT_INDICATORS_SQL, ()),
+    (layers.hybrid_state_indicators, layers.HYBRID_STATE_INDICATORS_SQL, ()),
     (ingest.event_stream_ingest, "SELECT *, 'simulacao_streaming' AS origem FROM eventos_streaming_origem", LOAD_TIME),
 ]
 
@@ -92,3 +97,16 @@ def con(folder):
 @pytest.mark.parametrize("query,sql,drop", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_cross_check_sql(spark, folder, con, query, sql, drop):
     assert_same(query(spark, folder), con, sql, drop)
+
+
+@pytest.mark.parametrize(
+    "query,sql,keys",
+    [(pupils.repeater_progress, pupils.REPEATER_PROGRESS_SQL, 3), (territories.score_inequality_split, territories.SCORE_INEQUALITY_SPLIT_SQL, 1)],
+    ids=["repeater_progress", "score_inequality_split"],
+)
+def test_unrounded_figures_match_cross_check_sql(spark, folder, con, query, sql, keys):
+    df = query(spark, folder)
+    got, want = ({r[:keys]: r[keys:] for r in rows} for rows in (rows_of(df), sql_rows(con, sql, df.columns)))
+    assert got.keys() == want.keys()
+    for key, row in got.items():
+        assert row == pytest.approx(want[key], rel=1e-6, abs=1e-6)
