@@ -28,10 +28,10 @@ from strata.plans.gold import (
     MEASURES_SQL,
     MUNICIPAL_INDICATORS_SQL,
     STATE_INDICATORS_SQL,
-    gold_student_frame,
     municipal_indicators,
     state_indicators,
     student_parts,
+    territory_parts,
     year_over_year_sql,
 )
 from strata.session import cut_lineage
@@ -184,7 +184,7 @@ def refresh(lake: Lakehouse) -> DataFrame:
 
 
 def _parts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return student_parts(gold_student_frame(ParquetFolder(spark, sf_dir)))
+    return territory_parts(ParquetFolder(spark, sf_dir))
 
 
 # ---------------------------------------------------------------- named queries
@@ -422,7 +422,7 @@ WHERE co_uf <> 0 AND co_municipio <> 0 AND percentual_alfabetizados IS NOT NULL
 GROUP BY nu_ano_avaliacao, co_uf, sg_uf
 """
 
-DASHBOARD_REFRESH_SQL = " UNION ALL BY NAME ".join(
+_PANEL_ROWS_SQL = " UNION ALL BY NAME ".join(
     [
         f"SELECT '{name}' AS painel, * FROM ({sql})"
         for name, sql in {
@@ -439,3 +439,5 @@ DASHBOARD_REFRESH_SQL = " UNION ALL BY NAME ".join(
         }.items()
     ]
 )
+
+DASHBOARD_REFRESH_SQL = f"SELECT {', '.join(c.split()[0] for c in PANEL_SCHEMA.split(', '))} FROM ({_PANEL_ROWS_SQL})"

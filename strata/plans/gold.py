@@ -26,7 +26,7 @@ from strata.functions.labels import decode
 from strata.operators.audit import reconcile, require_rows, row_count
 from strata.operators.clean import distinct_keys, project
 from strata.operators.enrich import fill_codes, fill_labels, lookup
-from strata.operators.indicators import indicator_table, measure_parts, series_window
+from strata.operators.indicators import PARTS, indicator_table, measure_parts, series_window
 from strata.plans.bronze import build_bronze
 from strata.plans.silver import (
     RESOLVED_ABBREVIATIONS_SQL,
@@ -68,8 +68,11 @@ def enrich_students(students: DataFrame, names: DataFrame, abbreviations: DataFr
 
 def coded_students(source) -> DataFrame:
     """The gold pupil rows without names and labels: silver rows whose missing codes are 0 (nothing written)."""
-    students = project(silver_frames(source, ["aluno"])["aluno"], P.STUDENT_COLUMNS)
-    return fill_codes(students, [P.MUNICIPALITY, P.STATE, P.ADMINISTRATION], 0)
+    return _with_codes(silver_frames(source, ["aluno"])["aluno"])
+
+
+def _with_codes(students: DataFrame) -> DataFrame:
+    return fill_codes(project(students, P.STUDENT_COLUMNS), [P.MUNICIPALITY, P.STATE, P.ADMINISTRATION], 0)
 
 
 def gold_student_frame(source) -> DataFrame:
@@ -83,8 +86,24 @@ def gold_student_frame(source) -> DataFrame:
 
 
 def student_parts(students: DataFrame) -> DataFrame:
-    """Exact measure parts per (year, state, municipality, administration type) with names."""
-    return measure_parts(students, P.MUNICIPAL_KEYS)
+    """Exact measure parts of gold pupil rows per (year, state, municipality, administration type) with names.
+
+    A code has one name: should a lookup name code 0, that name also holds for
+    the pupils whose missing code became 0.
+    """
+    parts = measure_parts(students, P.MUNICIPAL_KEYS)
+    name = lambda c: F.max(F.struct(F.col(c) != P.NOT_INFORMED, F.col(c).alias("name")))["name"].alias(c)
+    merged = parts.groupBy(*P.TERRITORY_KEYS).agg(name(P.STATE_NAME), name(P.MUNICIPALITY_NAME), *[F.sum(p).alias(p) for p in PARTS])
+    return project(merged, [*P.MUNICIPAL_KEYS, *PARTS])
+
+
+def territory_parts(source) -> DataFrame:
+    """The same parts straight from the deliveries; names are looked up for territories, not for pupils."""
+    silver = silver_frames(source, ("aluno", "municipio", "estado"))
+    parts = measure_parts(_with_codes(silver["aluno"]), P.TERRITORY_KEYS)
+    parts = lookup(parts, resolve_names(silver["municipio"]), P.MUNICIPALITY)
+    parts = lookup(parts, resolve_abbreviations(silver["estado"]), P.STATE)
+    return project(fill_labels(parts, [P.MUNICIPALITY_NAME, P.STATE_NAME], P.NOT_INFORMED), [*P.MUNICIPAL_KEYS, *PARTS])
 
 
 def municipal_indicators(parts: DataFrame) -> DataFrame:
@@ -177,7 +196,7 @@ def gold_students(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _one_indicator_table(spark: SparkSession, sf_dir: str, name: str, label: str) -> DataFrame:
     lake = Lakehouse.for_run(spark, label)
-    parts = student_parts(gold_student_frame(ParquetFolder(spark, sf_dir)))
+    parts = territory_parts(ParquetFolder(spark, sf_dir))
     lake.overwrite(INDICATOR_TABLES[name](parts), name, partition_by=[P.YEAR])
     return lake.read(name)
 
@@ -209,7 +228,7 @@ def enrichment_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def nonempty_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fail when the municipal indicator table is empty, else report its row count."""
-    table = municipal_indicators(student_parts(gold_student_frame(ParquetFolder(spark, sf_dir))))
+    table = municipal_indicators(territory_parts(ParquetFolder(spark, sf_dir)))
     table = cut_lineage(table)
     require_rows(table, f"{P.GOLD_MUNICIPAL} is empty")
     return row_count(table)
@@ -240,7 +259,7 @@ def indicator_grain_reconciliation(spark: SparkSession, sf_dir: str) -> DataFram
 
 def indicator_year_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Municipal indicator rows whose previous assessed year is more than one year back."""
-    table = municipal_indicators(student_parts(gold_student_frame(ParquetFolder(spark, sf_dir))))
+    table = municipal_indicators(territory_parts(ParquetFolder(spark, sf_dir)))
     w = series_window(P.MUNICIPAL_SERIES, P.YEAR)
     with_prev = table.select(*P.MUNICIPAL_SERIES, P.YEAR, F.lag(P.YEAR).over(w).alias("ano_anterior"))
     gaps = with_prev.filter(F.col(P.YEAR) - F.col("ano_anterior") > 1)
@@ -249,7 +268,7 @@ def indicator_year_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def assessed_territory_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct (year, state, municipality, administration) combinations that have indicators."""
-    table = municipal_indicators(student_parts(gold_student_frame(ParquetFolder(spark, sf_dir))))
+    table = municipal_indicators(territory_parts(ParquetFolder(spark, sf_dir)))
     return distinct_keys(table, P.MUNICIPAL_KEYS)
 
 

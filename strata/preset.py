@@ -106,6 +106,7 @@ COUNT_CHANGE = ("total_alunos", "var_percentual_total_alunos_yoy")
 
 # Grains of the stored indicator tables: group keys and the keys of one yearly series.
 MUNICIPAL_KEYS = (YEAR, STATE, STATE_NAME, MUNICIPALITY, MUNICIPALITY_NAME, ADMINISTRATION)
+TERRITORY_KEYS = (YEAR, STATE, MUNICIPALITY, ADMINISTRATION)
 MUNICIPAL_SERIES = (STATE, MUNICIPALITY, ADMINISTRATION)
 STATE_KEYS = (YEAR, STATE, STATE_NAME)
 STATE_SERIES = (STATE,)
@@ -138,4 +139,3 @@ GOLD_EVENTS = "gold_indicador_eventos"
 # Layout of the event tables: month of the event and number of the micro-batch that brought it.
 EVENT_MONTH = "mes_evento"
 BATCH = "lote"
-EVENT_KEYS = (YEAR, STATE, MUNICIPALITY, ADMINISTRATION)

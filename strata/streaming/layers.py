@@ -60,8 +60,8 @@ class EventLayers:
             scored = scored.join(stored.select("id_evento"), "id_evento", "left_anti").select(scored.columns)
         lake.replace_parts(scored.withColumn(P.BATCH, F.lit(number).cast("bigint")), P.SILVER_EVENTS, [P.EVENT_MONTH, P.BATCH])
         own = lake.read(P.SILVER_EVENTS).where((F.col(P.BATCH) == number) & (normalised_kind() == P.NEW_MEASUREMENT))
-        lake.replace_parts(measure_parts(own, P.EVENT_KEYS).withColumn(P.BATCH, F.lit(number).cast("bigint")), EVENT_PARTS, [P.BATCH])
-        lake.overwrite(finish(rollup(self.parts(), P.EVENT_KEYS), P.EVENT_KEYS), P.GOLD_EVENTS)
+        lake.replace_parts(measure_parts(own, P.TERRITORY_KEYS).withColumn(P.BATCH, F.lit(number).cast("bigint")), EVENT_PARTS, [P.BATCH])
+        lake.overwrite(finish(rollup(self.parts(), P.TERRITORY_KEYS), P.TERRITORY_KEYS), P.GOLD_EVENTS)
 
     def parts(self) -> DataFrame:
         """Exact measure parts of the new measurements, per territory and micro-batch."""

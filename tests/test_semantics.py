@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from fixture_data import write_deliveries
 from strata import preset as P
 from strata.functions import round_ratio
 from strata.operators.audit import EmptyInput, funnel, null_profile, reconcile, require_rows
@@ -17,6 +18,7 @@ from strata.operators.indicators import indicators, with_year_over_year
 from strata.plans.silver import clean
 from strata.operators.ingest import consolidate
 from strata.operators.rank import latest, preview
+from strata.plans import gold
 from strata.plans.bronze import build_bronze
 from strata.sources import (
     CatalogTables,
@@ -298,3 +300,15 @@ def test_dedupe_by_known_labels_needs_no_sort(spark):
     assert sorted(merged.collect(), key=repr) == sorted(dedupe(df, ["label"]).collect(), key=repr)
     assert "SortAggregate" not in merged._jdf.queryExecution().executedPlan().toString()
     assert dedupe(df.limit(0), ["label"], {"label": []}).count() == 0
+
+
+def test_a_lookup_row_for_code_0_keeps_one_row_per_key(spark, tmp_path):
+    folder = write_deliveries(spark, str(tmp_path))
+    spark.createDataFrame([(0, "Zero", 35)], "CO_MUNICIPIO int, NO_MUNICIPIO string, CO_UF int").write.mode("append").parquet(f"{folder}/df_municipio_25.parquet")
+    source = ParquetFolder(spark, folder)
+    straight = gold.territory_parts(source)
+    stored = gold.student_parts(gold.gold_student_frame(source))
+    for parts in (straight, stored):
+        assert parts.count() == parts.select(*P.TERRITORY_KEYS).distinct().count()
+        assert parts.where("co_municipio = 0").first()["no_municipio"] in ("Zero", P.NOT_INFORMED)
+    assert straight.where("co_municipio = 0").first()["no_municipio"] == "Zero"
