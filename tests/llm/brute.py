@@ -50,16 +50,17 @@ def without_repeated_lines(docs, minimum):
 
 
 def item_matches(docs, items, least):
-    """(document, item) pairs where some item-sized window is similar enough in weighted five-word shingles."""
-    weigh = lambda w: Counter(tuple(w[i : i + 5]) for i in range(len(w) - 4))
+    """(document, item) pairs where some item-sized window is similar enough in weighted shingles of up to five words."""
+    weigh = lambda w, k: Counter(tuple(w[i : i + k]) for i in range(len(w) - k + 1))
     found = set()
     for i, text in docs:
         w = words(text)
         for j, item in items:
             v = words(item)
-            wanted = weigh(v)
+            size = min(5, len(v))
+            wanted = weigh(v, size) if v else None
             for a in range(max(1, len(w) - len(v) + 1)):
-                own = weigh(w[a : a + len(v)])
+                own = weigh(w[a : a + len(v)], size)
                 if wanted and sum((own & wanted).values()) >= least * sum((own | wanted).values()):
                     found.add((i, j))
                     break

@@ -92,3 +92,32 @@ def test_barely_similar_windows_hold_their_items(spark):
     docs = [(1, " ".join([*two[:-1], "blue"])), (2, " ".join(["x", *long[1:30], "y", "z", *long[30:-1], "x"])), (3, "red blue " * 9)]
     found = decontamination.find_benchmark_items(spark.createDataFrame(docs, TEXTS), spark.createDataFrame(items, "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == brute.item_matches(docs, items, 0.8) == {(1, 1), (2, 2)}
+
+
+def test_short_items_and_reordered_items_are_found(spark):
+    halves = [[f"{w}{i}" for i in range(32)] for w in "ab"]
+    items = [(1, "what is this thing"), (2, " ".join(halves[0] + halves[1])), (3, "alone"), (4, " ")]
+    around = [f"c{i}" for i in range(40)]
+    docs = [
+        (1, " ".join([*around, "What is THIS thing", *around])),
+        (2, " ".join(around + halves[1] + halves[0] + around)),
+        (3, "what is this other thing"),
+        (4, "this one stands alone"),
+        (5, " ".join(halves[0] + around)),
+    ]
+    found = decontamination.find_benchmark_items(spark.createDataFrame(docs, TEXTS), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == brute.item_matches(docs, items, 0.8) == {(1, 1), (2, 2), (4, 3)}
+
+
+def test_fingerprints_find_nine_of_ten_barely_similar_windows(spark):
+    rng = random.Random(8)
+    docs, items = [], []
+    for i in range(300):
+        item = [f"w{rng.randrange(10**6)}" for _ in range(rng.randrange(15, 60))]
+        items.append((i, " ".join(item)))
+        # as many words replaced at the ends as the least similarity allows
+        cut = (len(item) - 4) // 9
+        docs.append((i, " ".join(["x"] * cut + item[cut:])))
+    found = decontamination.find_benchmark_items(spark.createDataFrame(docs, TEXTS), spark.createDataFrame(items, "item_id long, text string"))
+    assert sum(r.doc_id == r.item_id for r in found.collect()) >= 0.95 * len(items)
+    assert found.where("doc_id <> item_id").isEmpty()
