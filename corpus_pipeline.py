@@ -22,11 +22,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document holds; documents that held nothing else go."""
-    cut = line_dedup.remove_repeated_lines(docs)
-    left = cut.where("removed_lines = 0 OR trim(text) <> ''")
+    # a column of that name keeps its own values
+    cut = line_dedup.remove_repeated_lines(docs.withColumnRenamed("removed_lines", "__own"))
+    left = cut.where(r"removed_lines = 0 OR text RLIKE '[^\\x20\\x09-\\x0D]'")
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.when(F.col("removed_lines") > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return left.select(docs.columns)
+    return left.select(*[F.col("__own").alias(c) if c == "removed_lines" else c for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
