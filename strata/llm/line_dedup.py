@@ -98,14 +98,15 @@ def repeated_runs(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
     keyed = documents.where("text IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("row_key"), "text")
     with scratch_tables(spark, "repeated-lines") as store:
         selected = store(keyed.mapInArrow(_select(min_words), _SELECTED), "selected")
-        often = selected.groupBy("selected").agg(F.count("*").alias("n")).where("n > 1").select("selected")
+        # both sides of each join are stored, so that Spark can split the rows of a very common line
+        often = store(selected.groupBy("selected").agg(F.count("*").alias("n")).where("n > 1").select("selected"), "often")
         windows = store(
             selected.join(often, "selected", "left_semi")
             .select("doc_id", "row_key", F.explode("windows").alias("w"))
             .select(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key", "w.first").alias("place"), "w.content", "w.last"),
             "windows",
         )
-        earliest = windows.groupBy("content").agg(F.min("place").alias("earliest"), F.max("place").alias("latest")).where("earliest < latest").drop("latest")
+        earliest = store(windows.groupBy("content").agg(F.min("place").alias("earliest"), F.max("place").alias("latest")).where("earliest < latest").drop("latest"), "earliest")
         runs = (
             windows.join(earliest, "content")
             .where("place > earliest")
