@@ -35,7 +35,6 @@ MAX_TRAINING_ROWS = 20_000
 PREFIX_LENGTHS = range(4, 9)
 # Lexicon entries need this log-likelihood ratio against chance (a chance of about 4 in a million for one entry).
 MIN_EVIDENCE = 21.0
-MAX_ENTRIES = 5_000
 
 # Insults that count without any training data, at SEED_WEIGHT each.
 SEED_WORDS = ("idiot", "moron", "stupid", "scum", "loser", "worthless", "pathetic", "disgusting", "trash", "clown", "imbecile", "bastard")
@@ -178,7 +177,6 @@ def train(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_
             .withColumn("evidence", F.expr(_evidence("toxic", "clean", sizes[1], sizes[0])))
             .where(F.col("evidence") >= MIN_EVIDENCE)
             .orderBy(F.desc("evidence"), F.length("entry"), "entry")
-            .limit(MAX_ENTRIES)
             .collect()
         )
         weights: dict[str, float] = {}
