@@ -139,15 +139,25 @@ def _evidence(toxic: str, clean: str, all_toxic: int, all_clean: int) -> str:
 
 
 def _fit_curve(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> tuple[float, float, float]:
-    """Logistic regression by Newton steps until the coefficients stand still."""
+    """Logistic regression by Newton steps until the coefficients stand still.
+
+    A step that doesn't lower the loss is halved; the loss is convex, so this ends at its only minimum.
+    """
+
+    def loss(b: np.ndarray) -> float:
+        z = x @ b
+        return float((np.logaddexp(0, z) - y * z).sum() + ridge / 2 * b @ b)
+
     b = np.zeros(x.shape[1])
     for _ in range(200):
         p = 1 / (1 + np.exp(-np.clip(x @ b, -30, 30)))
         hessian = (x * (p * (1 - p))[:, None]).T @ x + ridge * np.eye(len(b))
-        step = np.linalg.solve(hessian, x.T @ (y - p) - ridge * b)
-        b += np.clip(step, -2, 2)
+        step, now = np.linalg.solve(hessian, x.T @ (y - p) - ridge * b), loss(b)
+        while np.abs(step).max() >= 1e-8 and loss(b + step) > now:
+            step = step / 2
         if np.abs(step).max() < 1e-8:
             break
+        b += step
     return tuple(map(float, b))
 
 
