@@ -240,7 +240,9 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
         def links_among(pairs: DataFrame, name: str) -> DataFrame:
             """Verify candidates; texts are moved only for nodes whose cell counts allow a link."""
             ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-            nodes = store(signatures.join(ends, "node", "left_semi").select("node", "row_key", "n_shingles", "cells").dropDuplicates(["node"]), f"{name}-nodes")
+            # copies are merged before they move
+            distinct = signatures.select("node", "row_key", "n_shingles", "cells").dropDuplicates(["node"])
+            nodes = store(distinct.join(ends, "node", "left_semi"), f"{name}-nodes")
             close = store(_close(pairs, nodes, min_percent), f"{name}-close")
             chosen = store(nodes.join(close.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi").select("row_key", "node"), f"{name}-chosen")
             texts = store(keyed.join(broadcast_if_small(chosen), "row_key").select("node", "text").dropDuplicates(["node"]), f"{name}-texts")
@@ -251,14 +253,15 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
 
         # a text with few tokens of its own is close to most copies
         rank = F.struct((F.col("n") - F.col("reach")).alias("place"), F.xxhash64("node").alias("rank"), "node", "n", "reach")
-        leaders = buckets.groupBy("token").agg(F.min(rank).alias("leader"))
+        # both sides of each join are stored, so that Spark can split the rows of a very common token or group
+        leaders = store(buckets.groupBy("token").agg(F.min(rank).alias("leader")), "leaders")
         starred = buckets.join(leaders, "token").where("node <> leader.node").where(_fits("", "leader.", min_percent))
         links = links_among(store(starred.select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct(), "starred"), "first")
 
         groups = connected_components(links)
         placed = store(buckets.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")), "placed")
-        main = placed.groupBy("token").agg(F.min(F.struct(F.xxhash64("node", F.col("token") % 2).alias("rank"), "component")).alias("main"))
-        strays = placed.join(main, "token").where("component <> main.component").select("token", F.col("node").alias("s"), F.col("n").alias("s_n"), F.col("reach").alias("s_reach"), F.col("component").alias("s_component"))
+        main = store(placed.groupBy("token").agg(F.min(F.struct(F.xxhash64("node", F.col("token") % 2).alias("rank"), "component")).alias("main")), "main")
+        strays = store(placed.join(main, "token").where("component <> main.component").select("token", F.col("node").alias("s"), F.col("n").alias("s_n"), F.col("reach").alias("s_reach"), F.col("component").alias("s_component")), "strays")
         across = strays.join(placed, "token").where("component <> s_component").where(_fits("", "s_", min_percent))
         pairs = across.select(F.least("node", "s").alias("a"), F.greatest("node", "s").alias("b")).distinct().join(links, ["a", "b"], "left_anti")
         more = links_among(store(pairs, "pairs"), "more")
@@ -268,7 +271,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
         # texts without words are groups of their own, with their repeated rows
         group = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node")).when(F.col("doc_id").isNotNull(), F.col("row_key"))
         grouped = signatures.drop("prefix", "cells").join(groups, "node", "left").select("doc_id", "row_key", "row", "n_shingles", group.alias("group"))
-        first = grouped.where("group IS NOT NULL").groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key", "row")).alias("first"))
+        first = store(grouped.where("group IS NOT NULL").groupBy("group").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key", "row")).alias("first")), "first-rows")
         result = grouped.join(first, "group", "left").select(
             "doc_id",
             "row_key",
