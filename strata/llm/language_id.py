@@ -13,7 +13,9 @@ All but the text models come from grouped sums over all pages, in which each
 page counts by how probable its text makes each language.
 
 Defined results: NULL, empty or unreadable pages are judged by declaration and
-address alone; repeated rows get equal results; extra columns do not matter.
+address alone; of equally probable languages the first by name is taken; repeated
+rows get equal results; extra columns do not matter. Without labelled texts to
+learn from, every page's language is ``und`` (undetermined).
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ BUCKETS = 1 << 14
 TEXT_WEIGHT = 0.2
 # Pages that the wider group's distribution counts for in the narrower one.
 SMOOTHING = 5.0
+UNDETERMINED = "und"
+_FINEST_SHARE = 10**15
 
 _HIDDEN = re.compile(r"(?is)<(script|style|nav|template)\b.*?</\1\s*>|<!--.*?-->")
 _TAG = re.compile(r"(?s)<[^>]*>")
@@ -73,12 +77,12 @@ class TextModels:
                 yield pa.RecordBatch.from_pydict({"lang": [lang] * len(bucket), "bucket": bucket.astype(np.int32), "n": total[bucket].astype(np.int64)})
 
         usable = documents.where("text IS NOT NULL AND lang IS NOT NULL")
-        rate = max_rows / max(1, usable.count())
-        sample = usable.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(rate * 1_000_000)).select("text", "lang")
+        rate = min(1.0, max_rows / max(1, usable.count()))
+        sample = usable.where(F.pmod(F.xxhash64("text"), F.lit(_FINEST_SHARE)) < int(rate * _FINEST_SHARE)).select("text", "lang")
         rows = sample.mapInArrow(count, "lang string, bucket int, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
         languages = sorted(rows["lang"].unique())
         if not languages:
-            raise ValueError("no labelled text to learn languages from")
+            return cls([UNDETERMINED], np.zeros((1, BUCKETS)))
         counts = np.zeros((len(languages), BUCKETS))
         counts[rows["lang"].map(languages.index), rows["bucket"]] = rows["n"]
         return cls(languages, counts)

@@ -113,7 +113,7 @@ def apply_rules(documents: DataFrame, labels: DataFrame, key: str = "doc_id", st
     """Measures of every document, and ``rejected_by``: the rules whose certified cutoff it exceeds."""
     with scratch_tables(documents.sparkSession, "quality") as store:
         measured = store(measure(documents, [key, stratum]), "measured")
-        cutoffs = certified_cutoffs(measured, labels, key, stratum)
+        cutoffs = certified_cutoffs(measured, labels, key, stratum).withColumnRenamed("stratum", "__stratum")
         broken = F.array_compact(F.array(*(F.when(F.expr(f"{value} > cutoffs['{rule}']"), F.lit(rule)) for rule, (value, _) in RULES.items())))
-        judged = measured.join(broadcast_if_small(cutoffs), F.col(stratum).eqNullSafe(F.col("stratum")), "left")
-        return cut_lineage(judged.withColumn("rejected_by", broken).drop("stratum", "cutoffs"))
+        judged = measured.join(broadcast_if_small(cutoffs), F.col(stratum).eqNullSafe(F.col("__stratum")), "left")
+        return cut_lineage(judged.withColumn("rejected_by", broken).drop("__stratum", "cutoffs"))
