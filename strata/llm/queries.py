@@ -97,10 +97,8 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document under an n-gram model; a tenth of the ids is held out of training."""
-    documents = _table(spark, folder, "documents")
-    model = ngram_model.train(documents.where(_fold_of(10) != 0))
-    scores = ngram_model.score(documents, model)
-    return scores.select("doc_id", (_fold_of(10) == 0).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+    scores = ngram_model.score(_table(spark, folder, "documents"), _fold_of(10) != 0)
+    return scores.select("doc_id", (_fold_of(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
