@@ -17,14 +17,17 @@ relative to its context (added to the last value of the context before it), whic
 makes the whole level monotone. Probabilities and the contexts' weights for shorter
 contexts are 16-bit logarithms.
 
-Levels are interpolated by absolute discounting. A shard fits each level's discount to
-how many of its n-grams occur once and twice: the more occur once, the less a single
-occurrence says. At the bottom is (count + 0.1) / (tokens + 0.1 * (words + 1)), which
-also covers unknown words. Successors of a word that occurs more often than a shard
-has room for are dealt by the two words before them; its level of one word is then
-learned for each such group of contexts, from about a shard's worth of tokens.
+Levels are interpolated by absolute discounting. Each level's discount is fitted to how
+many n-grams of the whole training text occur once and twice: the more occur once, the
+less a single occurrence says. The shards count these before they answer. At the bottom
+is (count + 0.1) / (tokens + 0.1 * (words + 1)), which also covers unknown words.
 
-Only the list of words and their counts is fetched by every executor, as mapped files.
+Successors of a word that occurs more often than a shard has room for are dealt by the
+two words before them. How often each word follows such a frequent word is counted over
+all training texts beforehand, so the model is the same for any number of shards.
+
+Every executor fetches the words with their counts, and the frequent words' successors
+with theirs, as mapped files.
 
 Defined results: NULL and empty texts consist of the end token; repeated rows count
 and score each on their own; rows without an id are scored like any other. Without
@@ -64,6 +67,7 @@ _WORD_BITS = 31
 MAX_WORDS = (1 << _WORD_BITS) - 1
 
 _DOCUMENT = "struct<doc_id: long, n_tokens: long, n_known: long, sent: long, base_score: double, alone: double>"
+_RARE = ["pairs_once", "pairs_twice", "triples_once", "triples_twice"]
 _MESSAGE = f"shard int, block long, part int, size long, data binary, documents array<{_DOCUMENT}>"
 
 
@@ -92,34 +96,41 @@ def _unpack(data: bytes, size: int, *types: str) -> list[np.ndarray]:
 
 @dataclass
 class WordList:
-    """The words of the training texts: names of the fetched files, and totals."""
+    """The words of the training texts: names of the fetched files, and totals.
+
+    ``frequent`` has the hashes of the words whose successors no shard has room for, in
+    order, ``successors`` the number of different words after each, and ``often`` how many
+    of these word pairs occur once and twice.
+    """
 
     tokens: int = 0
     words: int = 0
     shards: int = 1
     files: list[str] = field(default_factory=list)
+    pair_files: list[str] = field(default_factory=list)
+    frequent: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    successors: np.ndarray = field(default_factory=lambda: np.zeros(0, np.int64))
+    often: tuple[int, int] = (0, 0)
 
     def open(self) -> OpenWordList:
         """The list mapped into this worker, kept until another one is opened."""
-        if OpenWordList.last is None or OpenWordList.last.listed.files != self.files:
+        last = OpenWordList.last
+        if last is None or (last.listed.files, last.listed.pair_files) != (self.files, self.pair_files):
             OpenWordList.last = OpenWordList(self)
         return OpenWordList.last
 
 
-class OpenWordList:
-    """A word list as an executor's worker sees it. Words are numbered from 1 by their hashes; 0 is unknown."""
+class CountFiles:
+    """Ascending keys with their counts, in fetched files. Keys are numbered from 1; 0 stands for all others."""
 
-    last: OpenWordList | None = None
-
-    def __init__(self, listed: WordList):
-        self.listed = listed
-        self.parts = sorted((self._mapped(name) for name in listed.files), key=lambda part: part[0][0])
-        self.lows = np.array([hashes[0] for hashes, _ in self.parts], np.int64)
-        self.firsts = np.cumsum([1] + [len(hashes) for hashes, _ in self.parts])
+    def __init__(self, names: list[str]):
+        self.parts = sorted((self._mapped(name) for name in names), key=lambda part: part[0][0])
+        self.lows = np.array([keys[0] for keys, _ in self.parts], np.int64)
+        self.firsts = np.cumsum([1] + [len(keys) for keys, _ in self.parts])
 
     @staticmethod
     def _mapped(name: str) -> np.ndarray:
-        """Hashes and counts of a fetched file, mapped from a plain copy beside it."""
+        """Keys and counts of a fetched file, mapped from a plain copy beside it."""
         path = SparkFiles.get(name)
         if not os.path.exists(f"{path}.data"):
             with open(f"{path}.{os.getpid()}", "wb") as out:
@@ -127,8 +138,8 @@ class OpenWordList:
             os.replace(out.name, f"{path}.data")
         return np.memmap(f"{path}.data", "<i8", "r").reshape(2, -1)
 
-    def number(self, hashes: np.ndarray) -> np.ndarray:
-        distinct, back = np.unique(hashes.view(np.int64), return_inverse=True)
+    def number(self, keys: np.ndarray) -> np.ndarray:
+        distinct, back = np.unique(keys.view(np.int64), return_inverse=True)
         number = np.zeros(len(distinct), np.int64)
         part = np.searchsorted(self.lows, distinct, "right") - 1
         for p in np.unique(part[part >= 0]):
@@ -145,6 +156,28 @@ class OpenWordList:
             count[mine] = self.parts[p][1][number[mine] - self.firsts[p]]
         return count
 
+
+class OpenWordList(CountFiles):
+    """A word list as an executor's worker sees it. Words are numbered by their hashes; 0 is unknown."""
+
+    last: OpenWordList | None = None
+
+    def __init__(self, listed: WordList):
+        super().__init__(listed.files)
+        self.listed = listed
+        self.pairs = CountFiles(listed.pair_files)
+        # hashes and numbers of words have the same order
+        self.frequent = self.number(listed.frequent)
+
+    def is_frequent(self, number: np.ndarray) -> np.ndarray:
+        return np.isin(number, self.frequent)
+
+    def after_frequent(self, before: np.ndarray, word: np.ndarray, shorter: np.ndarray, discount: float) -> np.ndarray:
+        """Probability of each word after a frequent one, given that without context."""
+        n, total = self.pairs.count(self.pairs.number(before << _WORD_BITS | word)), self.count(before)
+        successors = self.listed.successors[np.searchsorted(self.frequent, before)]
+        return np.where(n > 0, n - discount, 0) / total + discount * successors / total * shorter
+
     def share(self, count: np.ndarray) -> np.ndarray:
         """Probability of words with these counts, without context."""
         return (count + PRIOR) / (self.listed.tokens + PRIOR * (self.listed.words + 1))
@@ -157,10 +190,7 @@ class TrieLevel:
     name the n-grams in order; ``n`` says how often each occurs.
     """
 
-    def __init__(self, contexts: np.ndarray, of: np.ndarray, word: np.ndarray, n: np.ndarray):
-        once, twice = np.count_nonzero(n == 1), np.count_nonzero(n == 2)
-        # the leaving-one-out estimate, kept between 0 and 1
-        discount = (once + 1) / (once + 2 * twice + 2)
+    def __init__(self, contexts: np.ndarray, of: np.ndarray, word: np.ndarray, n: np.ndarray, discount: float):
         pointers = np.concatenate([[0], np.flatnonzero(np.diff(of)) + 1, [len(of)]])
         own, total = np.diff(pointers), np.add.reduceat(n, pointers[:-1])
         base = np.concatenate([[0], np.cumsum(word[pointers[1:] - 1] + 1)])[:-1]
@@ -195,15 +225,34 @@ class TrieLevel:
         return share, weight[of]
 
 
-def _interpolate(context: np.ndarray, word: np.ndarray, n: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Probability of each word after its context, learned from counts ``n``, given that after a shorter context."""
+def _merge(context: np.ndarray, word: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct contexts, distinct n-grams (place of the context above the word), each row's n-gram, and their counts."""
     contexts, of = np.unique(context, return_inverse=True)
     key, back = np.unique(of << _WORD_BITS | word, return_inverse=True)
-    times = np.bincount(back, n, len(key)).astype(np.int64)
+    return contexts, key, back, np.bincount(back, n, len(key)).astype(np.int64)
+
+
+def _once_and_twice(n: np.ndarray) -> tuple[int, int]:
+    return np.count_nonzero(n == 1), np.count_nonzero(n == 2)
+
+
+def _discount(once: int, twice: int) -> float:
+    """The leaving-one-out estimate, kept between 0 and 1."""
+    return (once + 1) / (once + 2 * twice + 2)
+
+
+def _interpolate(context: np.ndarray, word: np.ndarray, n: np.ndarray, shorter: np.ndarray, discount: float | None = None) -> np.ndarray:
+    """Probability of each word after its context, learned from counts ``n``, given that after a shorter context.
+
+    Without a ``discount``, it is fitted to these counts.
+    """
+    contexts, key, back, times = _merge(context, word, n)
     of, word, learned = key >> _WORD_BITS, key & MAX_WORDS, times > 0
     if not learned.any():
         return shorter
-    share, weight = TrieLevel(contexts, of[learned], word[learned], times[learned]).find(contexts, of, word)
+    if discount is None:
+        discount = _discount(*_once_and_twice(times))
+    share, weight = TrieLevel(contexts, of[learned], word[learned], times[learned], discount).find(contexts, of, word)
     return share[back] + weight[back] * shorter
 
 
@@ -240,37 +289,71 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"key": keys, "n": learned, "times": np.bincount(back)})
 
 
-def _word_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_successors(listed: WordList) -> Callable:
+    """How often each word follows a frequent one in training texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = listed.open()
+        for _, learn, tokens, sizes in _blocks(batches):
+            # an end token is no frequent word, so no pair spans two documents
+            at = np.flatnonzero(np.isin(tokens.view(np.int64)[:-1], listed.frequent) & np.repeat(learn, sizes)[:-1])
+            pair = words.number(tokens[at]) << _WORD_BITS | words.number(tokens[at + 1])
+            keys, n = np.unique(pair, return_counts=True)
+            yield pa.RecordBatch.from_pydict({"key": keys, "n": n})
+
+    return run
+
+
+def _count_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = pa.Table.from_batches(list(batches))
     if rows.num_rows:
         yield pa.RecordBatch.from_pydict({"data": [b"".join(np.asarray(rows.column(c)).astype("<i8").tobytes() for c in ("key", "n"))]})
 
 
-def list_words(documents: DataFrame) -> WordList:
-    """Number and count the words of all rows whose column ``learn`` is true.
+def _hand_out(counts: DataFrame, rows: int, label: str) -> list[str]:
+    """Names of files from which every executor can map these keys and counts.
 
-    The list's files stay in its folder, from where new executors fetch them.
+    The files stay in their folder, from where new executors fetch them.
     """
-    spark = documents.sparkSession
-    with scratch_tables(spark, "words") as store:
+    if not rows:
+        return []
+    spark = counts.sparkSession
+    folder = f"{new_run_dir(spark, label)}/counts"
+    ranges = counts.repartitionByRange(rows // FILE_WORDS + 1, "key").sortWithinPartitions("key")
+    ranges.mapInArrow(_count_file, "data binary").write.parquet(folder)
+    files = sorted(spark.read.schema("data binary").parquet(folder).inputFiles())
+    for file in files:
+        spark.sparkContext.addFile(file)
+    return [os.path.basename(f) for f in files]
+
+
+def list_words(documents: DataFrame) -> WordList:
+    """Number and count the words of all rows whose column ``learn`` is true, and the successors of frequent ones."""
+    with scratch_tables(documents.sparkSession, "words") as store:
         counted = documents.mapInArrow(_count_words, "key long, n long, times long").groupBy("key").agg(F.sum("n").alias("n"), F.sum("times").alias("times"))
         counts = store(counted, "counts")
         words, tokens, all_tokens = counts.agg(F.count_if(F.col("n") > 0), F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("times"), F.lit(0))).first()
         if words > MAX_WORDS:
             raise ValueError(f"the training text has {words} words; the model numbers at most {MAX_WORDS}")
-        folder = new_run_dir(spark, "word-list")
-        ranges = counts.where("n > 0").repartitionByRange(words // FILE_WORDS + 1, "key").sortWithinPartitions("key")
-        ranges.mapInArrow(_word_file, "data binary").write.parquet(f"{folder}/words")
-    files = sorted(spark.read.schema("data binary").parquet(f"{folder}/words").inputFiles()) if words else []
-    for file in files:
-        spark.sparkContext.addFile(file)
-    return WordList(tokens, words, all_tokens // SHARD_TOKENS + 1, [os.path.basename(f) for f in files])
+        listed = WordList(tokens, words, all_tokens // SHARD_TOKENS + 1)
+        listed.files = _hand_out(counts.where("n > 0").select("key", "n"), words, "word-list")
+        # at most one a shard
+        frequent = counts.where((F.col("n") * listed.shards >= tokens) & (F.col("n") > 0) & (F.col("key") != int(_END))).select("key").collect()
+        if frequent:
+            listed.frequent = np.sort(np.array([r.key for r in frequent], np.int64))
+            pairs = store(documents.mapInArrow(_count_successors(listed), "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "pairs")
+            after = pairs.groupBy(F.shiftright("key", _WORD_BITS).alias("word")).agg(F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2))
+            _, successors, once, twice = zip(*sorted(after.collect()))
+            listed.successors, listed.often = np.array(successors), (sum(once), sum(twice))
+            listed.pair_files = _hand_out(pairs, sum(successors), "successors")
+    return listed
 
 
 def _ask(listed: WordList) -> Callable:
     """Messages of each block: its documents, and to every shard the distinct word triples that it answers for."""
 
     def shard_of(words: OpenWordList, pair: np.ndarray) -> np.ndarray:
+        # only the pairs after a frequent word have more than one group
         before = pair >> _WORD_BITS
         groups = 1 + words.count(before) * listed.shards // max(1, listed.tokens)
         group = mix(pair.astype(np.uint64)) % groups.astype(np.uint64)
@@ -331,6 +414,29 @@ def _runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[list[dict]
         yield held
 
 
+def _asked(rows: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The two words before, the word and its times in training texts, for the triples of all messages to a shard."""
+    asked = [_unpack(r.pop("data"), r["size"], "<i8", "<u4", "<u4") for r in rows]
+    return np.concatenate([np.cumsum(a[0]) for a in asked]), *(np.concatenate([a[i] for a in asked]).astype(np.int64) for i in (1, 2))
+
+
+def _count_rare(listed: WordList) -> Callable:
+    """How many word pairs and triples of each shard occur once and twice, frequent words' pairs left out."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = listed.open()
+        questions = (batch.filter(pa.array(np.asarray(batch.column("part")) >= 0)) for batch in batches)
+        for rows in _runs(questions, "shard"):
+            pair, word, times = _asked(rows)
+            before = pair >> _WORD_BITS
+            found = []
+            for kept, context in (((times > 0) & ~words.is_frequent(before), before), ((times > 0) & (pair & MAX_WORDS > 0), pair)):
+                found += _once_and_twice(_merge(context[kept], word[kept], times[kept])[3])
+            yield pa.RecordBatch.from_pydict({name: [int(n)] for name, n in zip(_RARE, found)})
+
+    return run
+
+
 def _answer(listed: WordList) -> Callable:
     """Replace the triples of every message by their probabilities; pass blocks' documents on."""
 
@@ -339,22 +445,26 @@ def _answer(listed: WordList) -> Callable:
 
         def questions() -> Iterator[pa.RecordBatch]:
             for batch in batches:
+                if batch.num_rows:
+                    rare[:] = [batch.column(name)[0].as_py() or 0 for name in _RARE]
+                batch = batch.drop_columns(_RARE)
                 asked = np.asarray(batch.column("part")) >= 0
                 passed.append(batch.filter(pa.array(~asked)))
                 yield batch.filter(pa.array(asked))
 
         passed: list[pa.RecordBatch] = []
+        rare: list[int] = []
         for rows in _runs(questions(), "shard"):
             while passed:
                 yield passed.pop()
             sizes = [r["size"] for r in rows]
-            asked = [_unpack(r.pop("data"), r["size"], "<i8", "<u4", "<u4") for r in rows]
-            pair = np.concatenate([np.cumsum(a[0]) for a in asked])
-            word, times = (np.concatenate([a[i] for a in asked]).astype(np.int64) for i in (1, 2))
-            del asked
-            p = _interpolate(pair >> _WORD_BITS, word, times, words.share(words.count(word)))
+            pair, word, times = _asked(rows)
+            before, p = pair >> _WORD_BITS, words.share(words.count(word))
+            frequent, discount = words.is_frequent(before), _discount(rare[0] + listed.often[0], rare[1] + listed.often[1])
+            p[frequent] = words.after_frequent(before[frequent], word[frequent], p[frequent], discount)
+            p[~frequent] = _interpolate(before[~frequent], word[~frequent], times[~frequent], p[~frequent], discount)
             longer = np.flatnonzero(pair & MAX_WORDS)
-            p[longer] = _interpolate(pair[longer], word[longer], times[longer], p[longer])
+            p[longer] = _interpolate(pair[longer], word[longer], times[longer], p[longer], _discount(*rare[2:]))
             data = [_pack(code) for code in np.split(_to_code(p), np.cumsum(sizes)[:-1])]
             yield _messages(**{name: [r[name] for r in rows] for name in ("shard", "block", "part", "size")}, data=data)
         yield from passed
@@ -384,7 +494,9 @@ def score(documents: DataFrame, learn: Column) -> DataFrame:
     """
     texts = documents.select(F.col("doc_id").cast("long"), "text", F.coalesce(learn, F.lit(False)).alias("learn"))
     listed = list_words(texts)
-    asked = texts.mapInArrow(_ask(listed), _MESSAGE).repartition(listed.shards, "shard").sortWithinPartitions("shard")
-    answered = asked.mapInArrow(_answer(listed), _MESSAGE).repartition(listed.shards, "block").sortWithinPartitions("block", "part")
+    asked = texts.mapInArrow(_ask(listed), _MESSAGE).repartition(listed.shards, "shard")
+    # Spark deals the messages out once for both steps
+    rare = asked.sortWithinPartitions("shard").mapInArrow(_count_rare(listed), ", ".join(f"{name} long" for name in _RARE)).agg(*[F.sum(name).alias(name) for name in _RARE])
+    answered = asked.crossJoin(F.broadcast(rare)).sortWithinPartitions("shard").mapInArrow(_answer(listed), _MESSAGE).repartition(listed.shards, "block").sortWithinPartitions("block", "part")
     scored = answered.mapInArrow(_add_up, "doc_id long, n_tokens long, n_known long, base_score double, score double")
     return scored.withColumn("train_tokens", F.lit(listed.tokens).cast("long"))

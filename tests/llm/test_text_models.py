@@ -214,6 +214,18 @@ def test_scores_from_many_shards_stay_near_those_from_one(spark, monkeypatch):
         assert many[i].score == pytest.approx(r.score, rel=0.05)
 
 
+def test_the_model_is_the_same_for_any_number_of_shards(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    # made-up texts in which every second word is the same, so its successors are dealt to many shards
+    texts = [(i, " ".join(f"the w{w}" for w in rng.zipf(1.5, 40) % 300)) for i in range(200)]
+    table = spark.createDataFrame([*texts, (200, "the"), (201, None)], "doc_id long, text string").repartition(5, "doc_id")
+    one = {r.doc_id: r for r in ngram_model.score(table, F.col("doc_id") % 4 > 0).collect()}
+    monkeypatch.setattr(ngram_model, "SHARD_TOKENS", 500)
+    many = ngram_model.score(table, F.col("doc_id") % 4 > 0)
+    for r in many.collect():
+        assert r.score == pytest.approx(one[r.doc_id].score, abs=2e-4 * r.n_tokens)
+
+
 def test_probabilities_after_a_context_add_up_to_one():
     rng = np.random.default_rng(3)
     context, word = (a.ravel() for a in np.meshgrid(np.arange(5) * 10**12, np.arange(50), indexing="ij"))
