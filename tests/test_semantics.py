@@ -312,3 +312,12 @@ def test_a_lookup_row_for_code_0_keeps_one_row_per_key(spark, tmp_path):
         assert parts.count() == parts.select(*P.TERRITORY_KEYS).distinct().count()
         assert parts.where("co_municipio = 0").first()["no_municipio"] in ("Zero", P.NOT_INFORMED)
     assert straight.where("co_municipio = 0").first()["no_municipio"] == "Zero"
+
+
+def test_many_rows_are_dealt_out_before_they_are_merged(spark, monkeypatch):
+    monkeypatch.setattr("strata.operators.clean.TASK_ROWS", 100)
+    df = spark.range(4000).selectExpr("id % 2000 AS k", "IF(id % 2000 = 7, NULL, id % 2000 / 3D) AS score", "id AS at").coalesce(1)
+    merged = dedupe(df, ["at"], rows=4000)
+    assert sorted(map(tuple, merged.select("k", "at").collect())) == [(k, 2000 + k) for k in range(2000)]
+    # no task had to hold more than its share
+    assert merged.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 200
