@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.session import new_run_dir, stable_root
+from strata.session import new_run_dir, stable_root, write_unsorted
 from strata.sources.schema import SchemaConflict, conform, ident, unify, widen
 
 
@@ -108,6 +108,7 @@ class Lakehouse:
         """
         writer = df.write.format(self.fmt).mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_by:
+            write_unsorted(self.spark)
             writer = writer.partitionBy(*partition_by)
         self._save(writer, name)
         self._schemas[name] = df.schema
@@ -130,6 +131,7 @@ class Lakehouse:
         call changes nothing. New columns are added and numbers widened; stored
         rows of other parts are not rewritten for it.
         """
+        write_unsorted(self.spark)
         schema = self.schema_with(df, name)
         writer = conform(df, schema).write.format(self.fmt).mode("overwrite").partitionBy(*by)
         writer.option("partitionOverwriteMode", "dynamic").save(self.path(name))
@@ -224,6 +226,7 @@ class CatalogLakehouse(Lakehouse):
         if not self.exists(name):
             return self.overwrite(df, name, by)
         schema, stored = self.schema_with(df, name), self.spark.table(self.table_name(name)).schema
+        write_unsorted(self.spark)
         if {f.name: f.dataType for f in schema} == {f.name: f.dataType for f in stored}:
             location = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.table_name(name)}").where("col_name = 'Location'").first()["data_type"]
             writer = conform(df, stored).write.format(self.fmt).mode("overwrite").partitionBy(*by)
