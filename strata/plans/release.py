@@ -2,7 +2,8 @@
 
 The secret reaches the executors as the data of a one-row table, so it stands in
 no plan, log or output. The released rows are dealt out and sorted by their
-pseudonyms: their order says nothing about schools.
+pseudonyms: their order says nothing about schools. Pseudonyms are long and don't
+compress, so they are computed anew after the rows moved.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from strata import preset as P
 from strata.operators.enrich import MAX_BROADCAST_ROWS, broadcast_if_small
 from strata.plans.gold import gold_student_frame
-from strata.session import cut_lineage
+from strata.session import scratch_tables
 from strata.sources.deliveries import ParquetFolder
 from strata.sources.lakehouse import Lakehouse
 
@@ -47,7 +48,14 @@ def with_pseudonyms(df: DataFrame, column: str, secret: bytes, out: str = PSEUDO
 
 
 def _small_groups(rows: DataFrame, smallest: int) -> DataFrame:
-    sizes = rows.groupBy(*GROUP).agg(F.count_distinct(P.STUDENT).alias("_pupils"))
+    """Groups with fewer pupils than ``smallest``.
+
+    A group whose pupils fill that many of 64 bins is large enough; only the
+    other groups' pupils are counted one by one.
+    """
+    bins = F.bit_or(F.expr(f"IF({P.STUDENT} IS NULL, 0L, shiftleft(1L, CAST(pmod(xxhash64({P.STUDENT}), 64) AS int)))"))
+    unsure = rows.groupBy(*GROUP).agg(F.bit_count(bins).alias("_bins")).where(F.col("_bins") < smallest).select(*GROUP)
+    sizes = rows.join(broadcast_if_small(unsure, MAX_BROADCAST_ROWS), list(GROUP), "left_semi").groupBy(*GROUP).agg(F.count_distinct(P.STUDENT).alias("_pupils"))
     return broadcast_if_small(sizes.where(F.col("_pupils") < smallest).select(*GROUP, F.lit(True).alias("_small")), MAX_BROADCAST_ROWS)
 
 
@@ -58,18 +66,21 @@ def release_students(lake: Lakehouse, students: DataFrame, secret: bytes, smalle
     groups with too few pupils first lose their municipality; rows that are
     still in too small a group are withheld.
     """
-    rows = cut_lineage(students.select(P.STUDENT, *RELEASED))
-    marked = rows.join(_small_groups(rows, smallest_group), list(GROUP), "left")
     small = F.col("_small").isNotNull()
-    types = {f.name: f.dataType for f in rows.schema}
-    hidden = {P.MUNICIPALITY: F.lit(0).cast(types[P.MUNICIPALITY]), P.MUNICIPALITY_NAME: F.lit(P.NOT_INFORMED)}
-    general = cut_lineage(marked.select(P.STUDENT, *[F.when(small, hidden[c]).otherwise(F.col(c)).alias(c) if c in hidden else F.col(c) for c in RELEASED], (small & (F.col(P.MUNICIPALITY) != 0)).alias("_hidden")))
-    # groups with a municipality are large enough by now
-    withheld = _small_groups(general.where(F.col(P.MUNICIPALITY) == 0), smallest_group)
-    kept = general.join(withheld, list(GROUP), "left_anti")
-    coded = with_pseudonyms(kept, P.STUDENT, secret).select(PSEUDONYM, *RELEASED)
-    lake.overwrite(coded.repartition(PSEUDONYM).sortWithinPartitions(PSEUDONYM, *RELEASED), RELEASED_STUDENTS)
-    report = general.where("_hidden").count(), general.count() - lake.read(RELEASED_STUDENTS).count()
+    with scratch_tables(lake.spark, "release") as store:
+        rows = store(students.select(P.STUDENT, *RELEASED), "rows")
+        marked = rows.join(_small_groups(rows, smallest_group), list(GROUP), "left")
+        types = {f.name: f.dataType for f in rows.schema}
+        hidden = {P.MUNICIPALITY: F.lit(0).cast(types[P.MUNICIPALITY]), P.MUNICIPALITY_NAME: F.lit(P.NOT_INFORMED)}
+        columns = [F.when(small, hidden[c]).otherwise(F.col(c)).alias(c) if c in hidden else F.col(c) for c in RELEASED]
+        general = marked.select(P.STUDENT, *columns, (small & (F.col(P.MUNICIPALITY) != 0)).alias("_hidden"))
+        # groups with a municipality are large enough by now
+        withheld = _small_groups(general.where(F.col(P.MUNICIPALITY) == 0), smallest_group)
+        kept = general.join(withheld, list(GROUP), "left_anti").select(P.STUDENT, *RELEASED)
+        dealt = with_pseudonyms(kept, P.STUDENT, secret).withColumn("_to", F.hash(PSEUDONYM)).drop(PSEUDONYM).repartition("_to")
+        coded = with_pseudonyms(dealt, P.STUDENT, secret).select(PSEUDONYM, *RELEASED)
+        lake.overwrite(coded.sortWithinPartitions(PSEUDONYM, *RELEASED), RELEASED_STUDENTS)
+        report = general.where("_hidden").count(), rows.count() - lake.read(RELEASED_STUDENTS).count()
     log.info("rows released without their municipality or withheld: %d, %d", *report)
     return report
 

@@ -10,6 +10,7 @@ from helpers import rows_of
 from strata import preset as P
 from strata.plans import pupils
 from strata.plans.release import GROUP, PSEUDONYM, RELEASED_STUDENTS, release_students
+from strata.session import shared_root
 from strata.sources import Lakehouse
 
 SCHEMA = "id_aluno bigint, id_escola bigint, nu_ano_avaliacao int, co_uf int, co_municipio bigint, tp_dependencia int, vl_proficiencia_lp double, in_alfabetizado int, in_presenca_lp int"
@@ -79,3 +80,13 @@ def test_released_groups_are_large_and_codes_need_the_secret(spark, tmp_path, ca
     assert secret.decode() not in plan + caplog.text
     with pytest.raises(ValueError):
         release_students(lake, gold, b"short")
+
+
+def test_a_release_moves_and_keeps_little_besides_its_table(spark, tmp_path):
+    # made-up pupils, enough in each group
+    gold = spark.range(20_000).selectExpr("id AS id_aluno", "'UF' AS sg_uf", "2025 AS nu_ano_avaliacao", "1 AS co_uf", "id % 9 + 1 AS co_municipio", "'M' AS no_municipio", "3 AS tp_dependencia", "700D AS vl_proficiencia_lp", "0 AS in_alfabetizado")
+    shared = spark.sparkContext._jvm.java.io.File(spark.sparkContext._jvm.java.net.URI(shared_root(spark)).getPath())
+    size = lambda: spark.sparkContext._jvm.org.apache.commons.io.FileUtils.sizeOfDirectory(shared)
+    before = size()
+    assert release_students(Lakehouse(spark, str(tmp_path)), gold, b"made up for this test only") == (0, 0)
+    assert size() - before < 20_000
