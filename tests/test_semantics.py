@@ -12,7 +12,7 @@ from fixture_data import write_deliveries
 from strata import preset as P
 from strata.functions import round_ratio
 from strata.operators.audit import EmptyInput, funnel, null_profile, reconcile, require_rows
-from strata.operators.clean import dedupe, dedupe_by, trim_strings
+from strata.operators.clean import dedupe, dedupe_by, merge_tasks, trim_strings
 from strata.operators.enrich import broadcast_if_small, fill_labels, lookup
 from strata.operators.indicators import indicators, with_year_over_year
 from strata.plans.silver import clean
@@ -321,3 +321,11 @@ def test_many_rows_are_dealt_out_before_they_are_merged(spark, monkeypatch):
     assert sorted(map(tuple, merged.select("k", "at").collect())) == [(k, 2000 + k) for k in range(2000)]
     # no task had to hold more than its share
     assert merged.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 200
+
+
+def test_dealing_out_many_rows_collects_none_in_memory(spark):
+    df = spark.range(1000).selectExpr("id % 500 AS k", "id AS at")
+    tasks = [dedupe(df, ["at"], rows=rows).rdd.getNumPartitions() for rows in (10_000_000, 60_000_000, 400_000_000)]
+    assert tasks == [41, 200, 200]
+    # beyond that, the size of a task stays bounded
+    assert merge_tasks(spark, 5_000_000_000) == 2001
